@@ -1,0 +1,23 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by
+# :func:`broadcast_if_small`. Rows of the small tables this package
+# broadcasts (schema registries, per-group positions) are well under 1 KB.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows of the result. Beyond the
+    bound the DataFrame is returned unmarked and the join falls back to a
+    shuffle join (which adaptive execution may still turn into a broadcast
+    once it has measured the real size).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
