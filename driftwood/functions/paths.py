@@ -25,7 +25,7 @@ def folder_date(path: Column) -> Column:
     m = F.regexp_extract(path, _TAIL, 2)
     d = F.regexp_extract(path, _TAIL, 3)
     shaped = y.rlike(r"^[0-9]{4}$") & m.rlike(r"^[0-9]{2}$") & d.rlike(r"^[0-9]{2}$")
-    return F.when(shaped, F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd")))
+    return F.when(shaped, F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
 
 
 def folder_date_text(path: Column) -> Column:

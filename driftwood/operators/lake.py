@@ -42,7 +42,7 @@ def date_grid(spark: SparkSession, years: Sequence[str], months: Sequence[str],
     """
     rows = [(f"{y}/{m}/{d}",) for y, m, d in product(years, months, days)]
     grid = spark.createDataFrame(rows, "path string")
-    date = F.try_to_date(F.regexp_replace("path", "/", "-"), F.lit("yyyy-MM-dd"))
+    date = F.try_to_date(F.regexp_replace("path", "/", "-"), "yyyy-MM-dd")
     return grid.withColumn("valid", date.isNotNull())
 
 
