@@ -54,3 +54,37 @@ def upsert_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = new_work_dir(spark, "latest_records")
     apply_latest(spark, state, _rows(spark, tables_dir))
     return read_latest(spark, state)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_FOLDER_DATE_SQL = """
+CASE WHEN regexp_matches(file_path, '/[0-9]{4}/[0-9]{2}/[0-9]{2}/[^/]*$')
+     THEN strftime(try_strptime(regexp_extract(file_path, '([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1),
+                                '%Y/%m/%d'), '%Y-%m-%d 00:00:00') END"""
+
+EXTRACTED_ROWS_PER_DAY_SQL = f"""
+WITH d AS (SELECT {_FOLDER_DATE_SQL} AS extracted_at,
+                  lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS status, amount_cents
+           FROM lake_rows)
+SELECT extracted_at, status, count(*) AS n_rows, CAST(sum(amount_cents) AS BIGINT) AS total_amount_cents
+FROM d WHERE extracted_at IS NOT NULL GROUP BY ALL
+"""
+
+LAKE_DUPLICATE_ROWS_SQL = """
+SELECT record_id, file_path, account_code, status, amount_cents, updated_at, channel, note,
+       count(*) AS copies
+FROM lake_rows GROUP BY ALL HAVING count(*) > 1
+"""
+
+PARTITION_COVERAGE_SQL = """
+WITH g AS (SELECT y || '/' || lpad(CAST(m AS VARCHAR), 2, '0') || '/' || lpad(CAST(d AS VARCHAR), 2, '0') AS path
+           FROM (VALUES ('2019'), ('2020'), ('2021')) t(y), range(1, 13) r1(m), range(1, 32) r2(d)),
+     c AS (SELECT regexp_extract(file_path, '([^/]*/[^/]*/[^/]*)/[^/]*$', 1) AS path, count(*) AS n
+           FROM lake_rows GROUP BY 1)
+SELECT g.path,
+       CASE WHEN try_strptime(g.path, '%Y/%m/%d') IS NULL THEN 'invalid_date'
+            WHEN coalesce(c.n, 0) > 0 THEN 'present' ELSE 'missing' END AS status,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM g LEFT JOIN c USING (path)
+"""

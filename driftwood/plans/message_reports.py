@@ -215,3 +215,90 @@ def purchase_totals_by_currency(spark: SparkSession, tables_dir: str) -> DataFra
     return (accepted_purchases(spark, tables_dir)
             .groupBy(utc_date(F.col("timestamp")).alias("day"), "currency")
             .agg(F.count("*").alias("n_purchases"), F.sum("amount").cast("bigint").alias("total_amount")))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Plain SQL restatements of some jobs above over the same tables, used by the
+# tests to check the Spark plans.
+
+READ_MESSAGES_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp"
+FROM messages WHERE topic = 'clicks.json'
+"""
+
+PARTITION_STATS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", octet_length(value) AS len FROM messages)
+SELECT topic, "partition", count(*) AS n_messages, count(*) FILTER (WHERE len IS NULL) AS n_null_values,
+       CAST(coalesce(sum(len), 0) AS BIGINT) AS payload_bytes, min("offset") AS first_offset,
+       max("offset") AS last_offset
+FROM m GROUP BY topic, "partition"
+"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM messages GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+     n AS (SELECT topic, "partition", "offset" AS after_offset,
+                  lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS before_offset
+           FROM d)
+SELECT topic, "partition", after_offset, before_offset, before_offset - after_offset - 1 AS missing
+FROM n WHERE before_offset - after_offset > 1
+"""
+
+PRODUCE_PROGRESS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM messages),
+     n AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS position,
+                  first_value("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS t0
+           FROM d)
+SELECT topic, "partition", position, "offset",
+       CAST(trunc((epoch_us("timestamp") - epoch_us(t0)) / 1000000.0) AS BIGINT) AS elapsed_seconds
+FROM n WHERE position % 1000 = 0
+"""
+
+EXPIRE_MESSAGES_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM messages
+WHERE "timestamp" >= TIMESTAMPTZ '2024-03-24 00:00:00+00'
+"""
+
+TRIAGE_MESSAGES_SQL = """
+SELECT poll_id, group_id,
+       CASE WHEN error IS NOT NULL THEN 'error' WHEN value IS NULL THEN 'empty' ELSE 'ok' END AS status
+FROM poll_log
+"""
+
+POLL_ERROR_SUMMARY_SQL = """
+SELECT group_id, error, count(*) AS n_errors, min(polled_at) AS first_at, max(polled_at) AS last_at
+FROM poll_log WHERE error IS NOT NULL GROUP BY group_id, error
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH r AS (SELECT * FROM poll_log WHERE error IS NULL AND "offset" IS NOT NULL)
+SELECT group_id, count(*) AS n_received,
+       count(DISTINCT (topic, "partition", "offset")) AS n_distinct,
+       count(*) - count(DISTINCT (topic, "partition", "offset")) AS n_redelivered
+FROM r GROUP BY group_id
+"""
+
+CONSUME_PROGRESS_SQL = """
+WITH s AS (SELECT group_id, arg_min(polled_at, poll_id) AS start_at FROM poll_log GROUP BY group_id),
+     r AS (SELECT group_id, poll_id, polled_at,
+                  row_number() OVER (PARTITION BY group_id ORDER BY poll_id) AS n_consumed
+           FROM poll_log WHERE error IS NULL AND value IS NOT NULL)
+SELECT r.group_id, n_consumed, poll_id,
+       CAST(trunc((epoch_us(polled_at) - epoch_us(start_at)) / 1000000.0) AS BIGINT) AS elapsed_seconds
+FROM r JOIN s USING (group_id) WHERE n_consumed % 100 = 0
+"""
+
+CONSUMER_GROUP_LAG_SQL = """
+WITH p AS (SELECT group_id, topic, "partition", max("offset") AS last_offset FROM poll_log
+           WHERE "offset" IS NOT NULL GROUP BY ALL),
+     d AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+     e AS (SELECT topic, "partition", max("offset") AS end_offset FROM d GROUP BY ALL)
+SELECT p.group_id, p.topic, p."partition", p.last_offset, e.end_offset,
+       (SELECT count(*) FROM d WHERE d.topic = p.topic AND d."partition" = p."partition"
+                                 AND d."offset" > p.last_offset) AS lag
+FROM p LEFT JOIN e ON p.topic = e.topic AND p."partition" = e."partition"
+"""

@@ -60,3 +60,23 @@ def purge_objects(spark: SparkSession, root: str, prefix: str, contains: str, wo
     objects = listing if listing is not None else list_bucket(spark, root, prefix)
     O.match_objects(objects, prefix, contains).select("key", "size").write.parquet(f"{work}/manifest")
     return delete_objects(spark, f"{work}/manifest", root, f"{work}/audit", dry_run=dry_run)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+LIST_OBJECTS_SQL = "SELECT key, size, modified_at FROM object_listing WHERE starts_with(key, 'logs')"
+
+MATCH_OBJECTS_SQL = """
+SELECT key, size FROM object_listing WHERE starts_with(key, 'logs') AND contains(key, '_tmp')
+"""
+
+DELETE_OBJECTS_SQL = """
+SELECT key, CASE WHEN list_contains(string_split(key, '/'), '..') THEN 'refuse' ELSE 'delete' END AS action
+FROM object_listing WHERE starts_with(key, 'logs') AND contains(key, '_tmp')
+"""
+
+PREFIX_STORAGE_USAGE_SQL = """
+SELECT split_part(key, '/', 1) AS top_prefix, storage_class, count(*) AS n_objects,
+       CAST(sum(size) AS BIGINT) AS total_bytes, max(size) AS max_size
+FROM object_listing GROUP BY ALL
+"""

@@ -66,3 +66,18 @@ def write_avro_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = _click_schema(spark, tables_dir)
     write_avro_files(records, path, schema)
     return read_avro_files(spark, path, schema)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+FORMAT_TEXT_MESSAGES_SQL = """
+SELECT purchase_id, row_number() OVER (ORDER BY purchase_id) - 1 AS n,
+       encode('iteration ' || CAST(row_number() OVER (ORDER BY purchase_id) - 1 AS VARCHAR)) AS value
+FROM (SELECT DISTINCT purchase_id FROM purchases)
+"""
+
+ROUTE_PARTITIONS_SQL = """
+SELECT purchase_id, username,
+       CAST(('x' || substr(md5(username), 1, 8))::BIT::BIGINT % 3 AS INTEGER) AS "partition"
+FROM purchases
+"""

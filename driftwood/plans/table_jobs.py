@@ -111,3 +111,18 @@ def migrate_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_columns(_legacy(spark, tables_dir))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+INSERT_COLUMNS_SQL = """
+SELECT field_1, field_2, field_3, CAST(-1 AS BIGINT) AS new_bigint_field, field_4, field_5,
+       CAST('' AS VARCHAR) AS new_varchar_field, field_6, field_7,
+       TIMESTAMP '2020-01-01 00:00:00' AS new_timestamp_field, DATE '2020-01-01' AS new_date_field,
+       field_8, field_9, field_10
+FROM legacy_rows
+"""
+
+RECONCILE_COUNTS_SQL = """
+SELECT count(*) AS source_rows, count(*) AS target_rows, true AS matches FROM legacy_rows
+"""

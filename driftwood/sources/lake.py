@@ -7,11 +7,13 @@ taken from ``_metadata.file_path`` instead.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions.paths import folder_date_text as folder_date_text_col
 from driftwood.operators import lake as L
 
 
@@ -101,3 +103,145 @@ def read_latest(spark: SparkSession, state: str) -> DataFrame:
     df = read_state(spark, state)
     return df.select("record_id", "extracted_at", F.size("days").cast("bigint").alias("n_days"),
                      *L.RECORD_VALUE_COLUMNS)
+
+
+# ------------------------------------------------------------ backfill
+
+# Partition column of the staged rewrite (folder names starting with "_"
+# would be hidden from Spark's readers).
+DAY_KEY = "backfill_day"
+
+
+class BackfillCountMismatch(RuntimeError):
+    pass
+
+
+def _move_all(spark: SparkSession, src: str, dst: str, only_parquet: bool) -> int:
+    """Move the files directly inside ``src`` into ``dst``; returns how many moved."""
+    jvm = spark.sparkContext._jvm
+    s, fs = _fs(spark, src)
+    if not fs.exists(s):
+        return 0
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(d)
+    moved = 0
+    for st in fs.listStatus(s):
+        name = st.getPath().getName()
+        if st.isDirectory() or (only_parquet and not name.endswith(".parquet")):
+            continue
+        if not fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(d, name)):
+            raise OSError(f"could not move {st.getPath()} to {d}")
+        moved += 1
+    return moved
+
+
+def _has_parquet(spark: SparkSession, folder: str) -> bool:
+    p, fs = _fs(spark, folder)
+    return fs.exists(p) and any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(p))
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _swap_day(spark: SparkSession, root: str, run: str, day: str) -> None:
+    """Replace the Parquet files of one day folder with its staged files.
+
+    Journal: ``run/journal/<day>.swapping`` is written once the originals
+    are in ``run/backup/<day>``, ``.done`` once the new files are in place.
+    """
+    journal = f"{run}/journal/{day.replace('/', '_')}"
+    target = f"{root}/{day}"
+    _move_all(spark, target, f"{run}/backup/{day}", only_parquet=True)
+    _mark(spark, f"{journal}.swapping")
+    _move_all(spark, f"{run}/ready/{day}", target, only_parquet=True)
+    _mark(spark, f"{journal}.done")
+
+
+def _recover(spark: SparkSession, root: str, staging: str) -> None:
+    """Finish or undo day swaps of earlier runs that stopped halfway.
+
+    A day whose originals were fully moved to the backup (``.swapping``
+    written) is finished by moving the staged files in. A day whose move to
+    the backup was interrupted is undone by moving the backed-up originals
+    back.
+    """
+    p, fs = _fs(spark, staging)
+    if not fs.exists(p):
+        return
+    for st in fs.listStatus(p):
+        run = f"{staging}/{st.getPath().getName()}"
+        if not st.isDirectory() or not _exists(spark, f"{run}/backup"):
+            continue
+        for day in _leaf_days(spark, f"{run}/backup"):
+            journal = f"{run}/journal/{day.replace('/', '_')}"
+            if _exists(spark, f"{journal}.done"):
+                continue
+            if _exists(spark, f"{journal}.swapping"):
+                _move_all(spark, f"{run}/ready/{day}", f"{root}/{day}", only_parquet=True)
+                _mark(spark, f"{journal}.done")
+            else:
+                _move_all(spark, f"{run}/backup/{day}", f"{root}/{day}", only_parquet=True)
+
+
+def _leaf_days(spark: SparkSession, base: str) -> list[str]:
+    _, fs = _fs(spark, base)
+    jvm = spark.sparkContext._jvm
+    out = []
+    for y in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base)):
+        for m in fs.listStatus(y.getPath()):
+            for d in fs.listStatus(m.getPath()):
+                out.append(f"{y.getPath().getName()}/{m.getPath().getName()}/{d.getPath().getName()}")
+    return out
+
+
+def backfill_path_date(spark: SparkSession, root: str, years: Sequence[str], months: Sequence[str],
+                       days: Sequence[str], staging: str, name: str = "extracted_at") -> DataFrame:
+    """Rewrite every chosen day folder with ``name`` taken from the folder date.
+
+    One scan reads all chosen days (schemas merged, so a column missing on
+    older days becomes NULL there); one projection replaces ``name``; one
+    write stages every day at once, partitioned by day. Row counts per day
+    of the source and of the staged files are compared before anything is
+    replaced, and the job stops on a mismatch. Then, per day, the original
+    Parquet files move to ``staging/<run>/backup/<day>`` and the staged files
+    move in; other files in the day folder stay where they are. Backups are kept
+    for the operator to remove. A rerun first finishes or undoes a day that
+    was left half-replaced; running the job twice gives the same data.
+
+    Returns the report: one row per candidate day, ``present``, ``missing``
+    or ``invalid_date``, with the rows rewritten.
+    """
+    root = root.rstrip("/")
+    _recover(spark, root, staging)
+    grid = L.date_grid(spark, years, months, days)
+    source = read_date_tree(spark, root, years, months, days)
+    if source is None:
+        return L.partition_coverage(spark.createDataFrame([], "file_path string"), grid)
+    run = f"{staging}/run-{uuid.uuid4().hex[:8]}"
+    data_cols = [c for c in source.columns if c not in ("_file", name)]
+    day = F.regexp_extract("_file", r"([^/]*/[^/]*/[^/]*)/[^/]*$", 1)
+    dated = source.select(*data_cols, folder_date_text_col("_file").alias(name),
+                          F.regexp_replace(day, "/", "_").alias(DAY_KEY))
+    dated.write.partitionBy(DAY_KEY).parquet(f"{run}/new")
+    expected = {r[DAY_KEY]: r["n"] for r in dated.groupBy(DAY_KEY).agg(F.count("*").alias("n")).collect()}
+    staged = spark.read.parquet(f"{run}/new")
+    written = {r[DAY_KEY]: r["n"] for r in staged.groupBy(DAY_KEY).agg(F.count("*").alias("n")).collect()}
+    if expected != written:
+        raise BackfillCountMismatch(f"staged row counts differ from the source: {expected} vs {written}")
+    for key in sorted(expected):
+        folder = key.replace("_", "/")
+        _move_all(spark, f"{run}/new/{DAY_KEY}={key}", f"{run}/ready/{folder}", only_parquet=True)
+        _swap_day(spark, root, run, folder)
+    counts = spark.createDataFrame([(k.replace("_", "/"), v) for k, v in expected.items()],
+                                   "path string, n_rows bigint")
+    status = (F.when(~F.col("valid"), "invalid_date")
+              .when(F.coalesce("n_rows", F.lit(0)) > 0, "present").otherwise("missing"))
+    return (grid.join(counts, "path", "left")
+            .select("path", status.alias("status"), F.coalesce("n_rows", F.lit(0)).alias("n_rows")))
