@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three folders just above the file name.
-_TAIL = r"([^/]*)/([^/]*)/([^/]*)/[^/]*$"
+def folders(path: Column) -> tuple[Column, Column, Column]:
+    """The three folders just above the file name (NULL when the path is shorter).
+
+    Splitting on '/' and indexing from the end is linear in the path length,
+    unlike an unanchored regular expression over the tail.
+    """
+    parts = F.split(path, "/")
+    return tuple(F.try_element_at(parts, F.lit(i)) for i in (-4, -3, -2))
 
 
 def day_folder(path: Column) -> Column:
@@ -16,14 +22,13 @@ def day_folder(path: Column) -> Column:
     path is looked at, so the root (with a trailing slash, regex characters or
     a date of its own) never changes the result.
     """
-    return F.when(path.rlike(_TAIL), F.regexp_extract(path, r"([^/]*/[^/]*/[^/]*)/[^/]*$", 1))
+    y, m, d = folders(path)
+    return F.when(y.isNotNull(), F.concat_ws("/", y, m, d))
 
 
 def folder_date(path: Column) -> Column:
     """The folder date as DATE, NULL unless the folders are ``yyyy/MM/dd`` of a real date."""
-    y = F.regexp_extract(path, _TAIL, 1)
-    m = F.regexp_extract(path, _TAIL, 2)
-    d = F.regexp_extract(path, _TAIL, 3)
+    y, m, d = folders(path)
     shaped = y.rlike(r"^[0-9]{4}$") & m.rlike(r"^[0-9]{2}$") & d.rlike(r"^[0-9]{2}$")
     return F.when(shaped, F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
 

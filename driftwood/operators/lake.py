@@ -13,7 +13,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.functions.paths import day_folder, folder_date_text, folder_date_timestamp
+from driftwood.functions.paths import day_folder, folder_date_text, folder_date_timestamp, folders
 
 YEARS_2019_2021 = ("2019", "2020", "2021")
 # Zero-padded month and day folder names, as the extract writes them.
@@ -49,12 +49,9 @@ def date_grid(spark: SparkSession, years: Sequence[str], months: Sequence[str],
 def in_date_tree(df: DataFrame, years: Sequence[str], months: Sequence[str], days: Sequence[str],
                  path_col: str = "file_path") -> DataFrame:
     """Rows whose three folders above the file are one chosen year, month and day (as text)."""
-    y = F.regexp_extract(F.col(path_col), r"([^/]*)/([^/]*)/([^/]*)/[^/]*$", 1)
-    m = F.regexp_extract(F.col(path_col), r"([^/]*)/([^/]*)/([^/]*)/[^/]*$", 2)
-    d = F.regexp_extract(F.col(path_col), r"([^/]*)/([^/]*)/([^/]*)/[^/]*$", 3)
-    chosen = (F.col(path_col).rlike(r"[^/]*/[^/]*/[^/]*/[^/]*$") & y.isin(list(years))
-              & m.isin(list(months)) & d.isin(list(days)))
-    return df.where(chosen)
+    y, m, d = folders(F.col(path_col))
+    chosen = y.isin(list(years)) & m.isin(list(months)) & d.isin(list(days))
+    return df.where(F.coalesce(chosen, F.lit(False)))
 
 
 def partition_coverage(rows: DataFrame, grid: DataFrame, path_col: str = "file_path") -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions.paths import day_folder
 from driftwood.functions.paths import folder_date_text as folder_date_text_col
 from driftwood.operators import lake as L
 
@@ -226,7 +227,7 @@ def backfill_path_date(spark: SparkSession, root: str, years: Sequence[str], mon
         return L.partition_coverage(spark.createDataFrame([], "file_path string"), grid)
     run = f"{staging}/run-{uuid.uuid4().hex[:8]}"
     data_cols = [c for c in source.columns if c not in ("_file", name)]
-    day = F.regexp_extract("_file", r"([^/]*/[^/]*/[^/]*)/[^/]*$", 1)
+    day = day_folder(F.col("_file"))
     dated = source.select(*data_cols, folder_date_text_col("_file").alias(name),
                           F.regexp_replace(day, "/", "_").alias(DAY_KEY))
     dated.write.partitionBy(DAY_KEY).parquet(f"{run}/new")
