@@ -1,0 +1,18 @@
+"""Writing an intermediate result once, so that later steps read it instead of computing it again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from driftwood.session import new_work_dir
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a Parquet table in a fresh folder on shared storage.
+
+    Work that follows reads the files: an executor that is lost costs its own
+    tasks only, and an expensive step is never run twice.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
