@@ -56,6 +56,8 @@ def parse_schema(schema: str | dict) -> dict | str:
 
 
 def _type_name(schema: Any) -> str:
+    if isinstance(schema, list):
+        return "union"
     return schema if isinstance(schema, str) else schema.get("type")
 
 

@@ -3,17 +3,15 @@
 Everything here stays inside the JVM (no Python UDFs), so the checks run in
 whole-stage code generation next to the scan.
 
-Spark's JSON readers accept trailing text after the first value
-(``{"a":1} x`` parses as ``{"a":1}``), so "exactly one JSON object" is decided
-by wrapping the text in an array: ``json_array_length`` walks the whole
-array and returns NULL on any syntax error, which catches trailing text,
-and a second wrapping with one extra element catches text that closes the
-array early.
+Only ``try_parse_json`` is strict about quotes and control characters, but like
+the other readers it accepts text after the first value. So a payload is parsed
+inside an array, where trailing text is an error, and ``json_array_length`` with
+one more element catches text that closes the array early.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON kinds reported by the document profile, in the order they sort.
@@ -26,26 +24,26 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def is_json_object(text: Column) -> Column:
-    """TRUE when ``text`` is exactly one JSON object, white space around allowed.
+def parse_object(text: Column) -> Column:
+    """The JSON object as VARIANT, NULL when ``text`` is not exactly one object.
 
-    FALSE (never NULL) for NULL, invalid JSON, arrays, scalars, ``null`` and
-    an object followed by any other text.
+    White space around it is allowed; anything else beside it, arrays, scalars
+    and ``null`` are not. Of a repeated key the last value counts, for which a
+    session setting is needed that this function makes.
     """
-    wrapped_once = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    wrapped_twice = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    starts_as_object = text.rlike(r"^[ \t\r\n]*\{")
-    return F.coalesce(starts_as_object & (wrapped_once == 1) & (wrapped_twice == 2), F.lit(False))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    alone = text.rlike(r"^[ \t\r\n]*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
+    return F.when(alone, F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant"))
 
 
-def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object text (ARRAY<STRING>), NULL if not an object."""
-    return F.when(is_json_object(text), F.json_object_keys(text))
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object; FALSE for NULL."""
+    return parse_object(text).isNotNull()
 
 
-def parse_object(text: Column) -> Column:
-    """The JSON object as VARIANT, NULL when ``text`` is not exactly one object."""
-    return F.when(is_json_object(text), F.try_parse_json(text))
+def object_keys(doc: Column) -> Column:
+    """Top-level keys of a VARIANT object (ARRAY<STRING>), NULL for NULL."""
+    return F.map_keys(F.try_variant_get(doc, "$", "map<string,variant>"))
 
 
 def _path(name: str) -> str:
@@ -78,9 +76,8 @@ def string_field(doc: Column, name: str) -> Column:
 def integral_field(doc: Column, name: str, type_name: str = "int") -> Column:
     """The field's value when it is an integral JSON number that fits ``type_name``.
 
-    A number written as a string, a fraction or a number out of range gives NULL.
+    A number written as a string or with a fraction (``100.0`` too) or out of range gives NULL.
     """
     value = field(doc, name)
     schema = F.schema_of_variant(value)
-    integral = schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | schema.rlike(r"^DECIMAL\(\d+,0\)$")
-    return F.when(integral, F.try_variant_get(value, "$", type_name))
+    return F.when(schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(value, "$", type_name))

@@ -52,9 +52,8 @@ def validate_required_keys(df: DataFrame, required: Sequence[str] = ("email", "t
     given, exact case) absent from the object's top-level keys; else ``ok``.
     A key whose value is null still counts as present.
     """
-    text = J.utf8_text(F.col(value_col))
-    keys = J.object_keys(text)
-    first_missing = F.coalesce(*[F.when(~F.array_contains(keys, k), F.lit(k)) for k in required])
+    keys = J.object_keys(J.parse_object(J.utf8_text(F.col(value_col))))
+    first_missing = F.coalesce(*[F.when(~F.array_contains("_keys", k), F.lit(k)) for k in required])
     return (df.withColumn("_keys", keys)
             .withColumn("missing_key", F.when(F.col("_keys").isNotNull(), first_missing))
             .withColumn("status", F.when(F.col("_keys").isNull(), "malformed")
@@ -81,15 +80,15 @@ def decode_json_fields(df: DataFrame, fields: Sequence[str], aliases: dict[str,
 
 
 def key_set(value_col: str = "value") -> Column:
-    """Sorted distinct top-level keys of a JSON object payload, joined with ','."""
-    keys = J.object_keys(J.utf8_text(F.col(value_col)))
+    """Sorted distinct top-level keys of a JSON object payload, joined with ','; NULL for any other payload."""
+    keys = J.object_keys(J.parse_object(J.utf8_text(F.col(value_col))))
     return F.array_join(F.array_sort(F.array_distinct(keys)), ",")
 
 
 def schema_drift_report(df: DataFrame) -> DataFrame:
     """Count and first and last time of each distinct key set of JSON objects."""
     return (distinct_messages(df.select(*MESSAGE_KEY, "timestamp", "value"))
-            .withColumn("key_set", F.when(J.is_json_object(J.utf8_text(F.col("value"))), key_set()))
+            .withColumn("key_set", key_set())
             .where(F.col("key_set").isNotNull())
             .groupBy("key_set")
             .agg(F.count("*").alias("n_messages"), F.min("timestamp").alias("first_time"),

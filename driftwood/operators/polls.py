@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.timeutil import seconds_between, whole_seconds_between
-from driftwood.operators.joins import broadcast_if_small
 from driftwood.operators.sequence import number_rows
 
 
@@ -55,7 +54,7 @@ def consume_progress(df: DataFrame, every: int = 100) -> DataFrame:
     received = df.where(is_received()).select("group_id", "poll_id", "polled_at")
     numbered = number_rows(received, ["group_id"], "poll_id", out="n_consumed", start=1)
     marks = numbered.where(F.col("n_consumed") % every == 0)
-    return (marks.join(broadcast_if_small(group_starts(df)), "group_id")
+    return (marks.join(group_starts(df), "group_id")
             .select("group_id", "n_consumed", "poll_id",
                     whole_seconds_between(F.col("start_at"), F.col("polled_at")).alias("elapsed_seconds")))
 
@@ -113,7 +112,7 @@ def consumer_group_lag(polls: DataFrame, messages: DataFrame) -> DataFrame:
                  .agg(F.max("offset").alias("last_offset")))
     distinct_offsets = messages.select("topic", "partition", "offset").dropDuplicates()
     ends = distinct_offsets.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-    pos = broadcast_if_small(positions)
+    pos = positions
     msg = distinct_offsets.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
                                   F.col("offset").alias("_o"))
     behind = (msg.join(pos, (msg["_t"] == pos["topic"]) & (msg["_p"] == pos["partition"])

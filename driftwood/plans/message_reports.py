@@ -17,6 +17,8 @@ from driftwood.functions.timeutil import utc_date
 from driftwood.operators import messages as M
 from driftwood.operators import polls as P
 from driftwood.operators.avro import decode_records, resolve_schemas
+from driftwood.plans.table_jobs import create_table_as
+from driftwood.session import new_name
 from driftwood.sources.tables import read_table
 
 JSON_CLICKS = "clicks.json"
@@ -91,9 +93,9 @@ EXPIRE_RETENTION = dt.timedelta(days=7)
 
 def expire_messages(spark: SparkSession, tables_dir: str, as_of: dt.datetime = EXPIRE_AS_OF,
                     retention: dt.timedelta = EXPIRE_RETENTION) -> DataFrame:
-    """The message table without messages older than the retention period."""
+    """Write the message table anew without messages older than the retention period, and read it back."""
     kept = M.expire_messages(_messages(spark, tables_dir), as_of, retention)
-    return M.distinct_messages(kept).select(*M.ENVELOPE_COLUMNS)
+    return create_table_as(M.distinct_messages(kept).select(*M.ENVELOPE_COLUMNS), new_name("messages"))
 
 
 def partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,11 +152,13 @@ def click_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     Users come from decoded emails of both click topics, trimmed and
     lower-cased; messages without one are left out.
     """
-    json_clicks = M.decode_json_fields(read_messages(spark, tables_dir, JSON_CLICKS), ["email"], CLICK_ALIASES)
     registry = read_table(spark, tables_dir, "schema_versions")
-    avro_clicks = decode_records(read_messages(spark, tables_dir, AVRO_CLICKS), registry,
-                                 CLICK_READER_SCHEMA_ID).where(F.col("error").isNull())
-    cols = [*M.MESSAGE_KEY, "timestamp", _normalised_user(F.col("email")).alias("user")]
+    # A click has a time of its own under the name of the envelope's.
+    avro_clicks = decode_records(read_messages(spark, tables_dir, AVRO_CLICKS).withColumnRenamed("timestamp", "message_time"),
+                                 registry, CLICK_READER_SCHEMA_ID).where(F.col("error").isNull())
+    json_clicks = read_messages(spark, tables_dir, JSON_CLICKS).withColumnRenamed("timestamp", "message_time")
+    json_clicks = M.decode_json_fields(json_clicks, ["email"], CLICK_ALIASES)
+    cols = [*M.MESSAGE_KEY, F.col("message_time").alias("timestamp"), _normalised_user(F.col("email")).alias("user")]
     return (json_clicks.select(*cols).unionByName(avro_clicks.select(*cols))
             .where(F.col("user").isNotNull()))
 

@@ -8,6 +8,8 @@ folder under the session's checkpoint folder for every run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,10 @@ def consume_json_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consume_avro_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Avro clicks decoded by the streaming consumer through the schema registry."""
     work = new_work_dir(spark, "consume_avro_clicks")
-    registry = read_table(spark, tables_dir, "schema_versions")
+
+    def registry() -> DataFrame:
+        return read_table(spark, tables_dir, "schema_versions")
+
     run_available(C.consume_avro_clicks(stream_table(spark, tables_dir, "messages"), registry,
                                         f"{work}/sink", f"{work}/checkpoint"))
     return read_sink(spark, f"{work}/sink/accepted",
@@ -188,6 +193,7 @@ def publish_text_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     "Message {n} sent to topic")
     topic_rows = numbered.select("click_id", "n", F.lit(None).cast("binary").alias("key"), "value",
                                  F.lit("iterations").alias("topic"))
-    write_batch(topic_rows, f"{work}/topic", 0)
+    # Each publication is a batch of its own, so a topic keeps what it had before.
+    write_batch(topic_rows, f"{work}/topic", uuid.uuid4().int >> 65)
     return read_sink(spark, f"{work}/topic", "click_id bigint, n bigint, key binary, value binary, topic string") \
         .select("click_id", "n", "value")

@@ -41,8 +41,8 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
     spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
 
 
-def recover_migration(spark: SparkSession, name: str) -> None:
-    """Finish or undo a swap that stopped halfway.
+def recover_migration(spark: SparkSession, name: str) -> bool:
+    """Finish or undo a swap that stopped halfway; return whether the widened table is in place.
 
     ``<name>__new`` is the widened copy and ``<name>__backup`` the original
     moved aside. If the original name is unbound, the copy is renamed in when
@@ -51,6 +51,8 @@ def recover_migration(spark: SparkSession, name: str) -> None:
     migration starts again.
     """
     new, backup = f"{name}__new", f"{name}__backup"
+    # The original is moved aside only once the copy has passed its check.
+    swapped = table_exists(spark, backup) and (table_exists(spark, name) or table_exists(spark, new))
     if not table_exists(spark, name):
         if table_exists(spark, new):
             _rename(spark, new, name)
@@ -60,17 +62,20 @@ def recover_migration(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {backup}")
     if table_exists(spark, name) and table_exists(spark, new):
         spark.sql(f"DROP TABLE {new}")
+    return swapped
 
 
 def migrate_table(spark: SparkSession, name: str, new_columns: Sequence[NewColumn]) -> DataFrame:
     """Widen table ``name`` with typed default columns and swap it in under the same name.
 
-    Steps: finish any earlier half-done swap; write the widened copy as a
+    Steps: finish any earlier half-done swap, which ends the job if the widened
+    table is then in place; write the widened copy as a
     new table; count both tables (one aggregate) and stop, dropping the
     copy, on a mismatch; move the original aside as a backup; rename the copy
     to the original name; drop the backup.
     """
-    recover_migration(spark, name)
+    if recover_migration(spark, name):
+        return spark.table(name)
     new, backup = f"{name}__new", f"{name}__backup"
     original = spark.table(name)
     create_table_as(insert_columns(original, new_columns), new)

@@ -42,10 +42,9 @@ def build_session(master: str | None = None, app_name: str = "driftwood",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session. Where it is unset the session's
-    warehouse folder is used instead (it is the other location a cluster
-    configures for shared table data) and is registered as the checkpoint
-    folder, so that ``DataFrame.checkpoint()`` works as well.
+    The setting is read from the session. Where a local session has none, its
+    warehouse folder is used instead and is registered as the checkpoint folder,
+    so that ``DataFrame.checkpoint()`` works as well; a cluster has to name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -53,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_driftwood_work"
         spark.sparkContext.setCheckpointDir(root)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,7 @@ from driftwood.operators.avro import decode_records
 from driftwood.sources.streams import write_batch
 
 Handler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[pd.DataFrame], None]
 
 CLICK_ALIASES = {"email": ("user_email",)}
 
@@ -74,7 +76,7 @@ def classify_json_clicks(batch: DataFrame) -> DataFrame:
     even if null). Fields are the keys' string values; ``email`` falls back
     to ``user_email``.
     """
-    keys = J.object_keys(J.utf8_text(F.col("value")))
+    keys = J.object_keys(J.parse_object(J.utf8_text(F.col("value"))))
 
     def has(k: str):
         return F.array_contains(F.col("_keys"), k)
@@ -112,19 +114,19 @@ AVRO_CLICK_COLUMNS = [*M.MESSAGE_KEY, "schema_id", "email", "timestamp", "uri",
                       "attributes", "referrer"]
 
 
-def consume_avro_clicks(stream: DataFrame, registry: DataFrame, sink: str, checkpoint: str,
+def consume_avro_clicks(stream: DataFrame, registry: Callable[[], DataFrame], sink: str, checkpoint: str,
                         reader_id: int = 2, topic: str = "clicks.avro", trigger: dict | None = None,
                         dedupe_horizon: str | None = None) -> StreamingQuery:
     """Decoded Avro clicks to ``sink/accepted``; bad frames, unknown schema ids and
     undecodable data to ``sink/quarantine`` with the reason in ``error``.
 
-    Writer schemas are looked up in the registry table for every batch, so
+    ``registry`` reads the schema registry. It is called for every batch, so
     schemas registered while the stream runs are picked up.
     """
     msgs = dedupe_stream(M.of_topic(stream, topic), dedupe_horizon)
 
     def classify(batch: DataFrame) -> DataFrame:
-        return (decode_records(batch.withColumn("message_time", F.col("timestamp")), registry, reader_id))
+        return (decode_records(batch.withColumn("message_time", F.col("timestamp")), registry(), reader_id))
 
     handler = split_writer(sink, classify, AVRO_CLICK_COLUMNS,
                            ["key", "value", *M.MESSAGE_KEY, "message_time", "schema_id", "error"],
@@ -211,32 +213,33 @@ def label_chunks(batch: DataFrame, epoch_id: int, size: int = 10) -> DataFrame:
     order = Window.orderBy("topic", "partition").rowsBetween(Window.unboundedPreceding, -1)
     bases = spans.select("topic", "partition", "_lo",
                          F.coalesce(F.sum(F.col("_hi") - F.col("_lo") + 1).over(order), F.lit(0)).alias("_base"))
-    return (batch.join(F.broadcast(bases), ["topic", "partition"])
+    return (batch.join(bases, ["topic", "partition"])
             .withColumn("batch_id", (F.lit(epoch_id).cast("bigint") * F.lit(1 << EPOCH_SHIFT))
                         + F.col("_base") + chunk - F.col("_lo"))
             .drop("_lo", "_base"))
 
 
 def consume_in_batches(stream: DataFrame, sink: str, checkpoint: str, size: int = 10,
-                       handler: Handler | None = None, topic: str | None = None,
+                       handler: BatchHandler | None = None, topic: str | None = None,
                        trigger: dict | None = None, dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Hand messages to ``handler`` labelled in batches of at most ``size``.
+    """Call ``handler`` with batches of at most ``size`` messages, each message once.
 
-    ``handler(df, epoch_id)`` receives every new message of a micro-batch
-    with its ``batch_id``; the default handler records
-    ``(topic, partition, offset, batch_id)`` in ``sink``, replacing an earlier
-    attempt of the same micro-batch. With Kafka, ``maxOffsetsPerTrigger``
-    can bound the micro-batches themselves as well.
+    ``handler(messages)`` runs on the executors and gets the messages of one
+    ``batch_id``. When it has returned, ``(topic, partition, offset, batch_id)``
+    of its messages is recorded in ``sink``. A micro-batch that is tried again
+    forms the same batches under the same ids and replaces what it recorded, so
+    a handler whose effects are keyed by ``batch_id`` takes effect once.
     """
     msgs = dedupe_stream(M.of_topic(stream, topic) if topic else stream, dedupe_horizon)
 
-    def record(labelled: DataFrame, epoch_id: int) -> None:
-        write_batch(labelled.select(*M.MESSAGE_KEY, "batch_id"), sink, epoch_id)
-
-    target = handler or record
+    def handled(messages: pd.DataFrame) -> pd.DataFrame:
+        handler(messages)
+        return messages[[*M.MESSAGE_KEY, "batch_id"]]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        target(label_chunks(batch, epoch_id, size), epoch_id)
+        batches = label_chunks(batch, epoch_id, size)
+        done = batches.select(*M.MESSAGE_KEY, "batch_id")
+        write_batch(batches.groupBy("batch_id").applyInPandas(handled, done.schema) if handler else done, sink, epoch_id)
 
     return start(msgs, handle, checkpoint, trigger)
 

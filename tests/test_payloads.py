@@ -22,6 +22,7 @@ CLICK_SCHEMA_2 = {**CLICK_SCHEMA, "fields": [*CLICK_SCHEMA["fields"],
 def test_exactly_one_json_object(spark):
     cases = {'{"a":1}': True, ' {"a":1}\n': True, '{}': True, '{"a":1} x': False, '{"a":1}}': False,
              '{"a":1}{"b":2}': False, '{"a":1}] x [{"b":2}': False, '[1]': False, 'null': False,
+             "{'a':1}": False, '{"a":"\n"}': False, '{"a":1,"a":2}': True, '{"a":1},{"b":2}': False,
              '{bad': False, '"s"': False, '': False}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.ok for r in df.select("s", is_json_object(F.col("s")).alias("ok")).collect()}
@@ -59,7 +60,7 @@ def test_avro_byte_vector(spark):
                                "attributes map<string,struct<element:string,content:string>>")
     row = encode_records(df, ["email", "timestamp", "uri", "number", "attributes"], CLICK_SCHEMA, 1).first()
     assert row.error is None
-    assert bytes(row.payload).hex() == "0000000001" + "02650274027502020270026102630" + "0"
+    assert bytes(row.payload).hex() == "0000000001" + "026502740275020202700261026300"
 
 
 def test_avro_varints_and_empty_map(spark):
