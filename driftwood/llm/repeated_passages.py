@@ -24,8 +24,9 @@ from driftwood.llm.stages import written
 from driftwood.sources.tables import read_table
 
 PREFIX = 100
-# Sampled positions are told apart by this many bytes, a power of three.
-SAMPLE_BYTES = 27
+# Sampled positions are told apart by this many bytes: enough to be rare by chance,
+# and made up of two overlapping names of 27.
+SAMPLE_BYTES = 45
 POSITIONS_AT_ONCE = 1 << 19
 ROWS_AT_ONCE = 200_000
 
@@ -43,8 +44,8 @@ def prefix_names(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     while width * 3 <= PREFIX:
         names = _named(names[:-2 * width], names[width:-width], names[2 * width:])
         width *= 3
-        if width == SAMPLE_BYTES:
-            sampled = names
+        if width == 27:
+            sampled = _named(names[:27 - SAMPLE_BYTES], names[SAMPLE_BYTES - 27:], np.uint64(SAMPLE_BYTES))
     rest = PREFIX - width  # two overlapping names make up the whole prefix
     return sampled, _named(names[:len(names) - rest], names[rest:], np.uint64(PREFIX))
 
@@ -89,7 +90,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if held:
             yield pd.concat(held)
 
-    return docs.mapInPandas(cut, "doc_id long, start long, length int, sample long, content long")
+    return docs.mapInPandas(cut, "doc_id long, start int, length int, sample long, content long")
 
 
 def _open_prefixes(docs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -105,13 +106,18 @@ def _open_prefixes(docs: DataFrame, blocks: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"name": np.concatenate(found).view(np.int64), "doc_id": doc_id, "start": np.concatenate(starts)})
 
     by_doc = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("blocks"))
-    return docs.join(by_doc, "doc_id").mapInPandas(names, "name long, doc_id long, start long")
+    return docs.join(by_doc, "doc_id").mapInPandas(names, "name long, doc_id long, start int")
 
 
-def _later(rows: DataFrame, keys: list[str], label: str) -> DataFrame:
-    """``rows`` with ``first``, the earliest place that has the same ``keys``, read from files so that hot keys can be split."""
-    first = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    return rows.join(written(first, label), keys).withColumn("later", F.struct("doc_id", "start") != F.col("first"))
+def _with_first(rows: DataFrame, keys: list[str], label: str, how: str) -> DataFrame:
+    """``rows`` with ``later``: whether an earlier row has the same ``keys``; null where no other row has them.
+
+    The first places are read from files, so that a key with very many rows can be split over tasks.
+    """
+    first = (rows.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.min_by("start", F.struct("doc_id", "start")).alias("first_start"),
+                                     F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    later = (F.col("doc_id") != F.col("first_doc")) | (F.col("start") != F.col("first_start"))
+    return rows.join(written(first, label), keys, how).withColumn("later", later).drop("first_doc", "first_start")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -128,15 +134,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = blocks.groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample")
     blocks = written(blocks.join(written(shared, "shared-samples"), "sample"), "shared-blocks")
 
-    placed = written(_later(blocks, ["sample", "content"], "first-blocks"), "placed-blocks")
+    placed = written(_with_first(blocks, ["sample", "content"], "first-blocks", "left"), "placed-blocks")
     # A sampled position with different surroundings: its first blocks may still share some prefixes.
-    firsts = placed.where(~F.col("later"))
+    firsts = placed.where(~F.coalesce("later", F.lit(False)))
     several = firsts.groupBy("sample").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("sample")
     prefixes = written(_open_prefixes(docs, firsts.join(written(several, "open-samples"), "sample").select(
         "doc_id", "start", "length").distinct()), "open-prefixes")
-    return (placed.where("later").select("doc_id", "start", F.col("length").cast("long").alias("length"))
-            .unionByName(_later(prefixes, ["name"], "first-prefixes").where("later")
-                         .select("doc_id", "start", F.lit(1).cast("long").alias("length"))))
+    return (placed.where("later").select("doc_id", "start", "length")
+            .unionByName(_with_first(prefixes, ["name"], "first-prefixes", "inner").where("later")
+                         .select("doc_id", "start", F.lit(1).alias("length"))))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 
 from driftwood.session import new_work_dir
 
+# The folder of each table that this process has written.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` as a Parquet table in a fresh folder on shared storage.
@@ -15,4 +20,13 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables made by :func:`written`, once all that is computed from them is written too."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
