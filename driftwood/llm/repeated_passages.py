@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm.stages import written
+from driftwood.llm.stages import discard, written
 from driftwood.sources.tables import read_table
 
 PREFIX = 100
@@ -50,11 +50,12 @@ def prefix_names(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return sampled, _named(names[:len(names) - rest], names[rest:], np.uint64(PREFIX))
 
 
-def blocks_of(data: bytes) -> Iterator[pd.DataFrame]:
+def blocks_of(data: bytes) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of neighbouring positions whose prefixes share a sampled position.
 
-    A block's ``content`` names all its bytes, so of two equal blocks each prefix
-    repeats one of the other.
+    Yields arrays of starts, lengths, names of the sampled positions and contents.
+    A content names all bytes of a block, so of two equal blocks each prefix repeats
+    one of the other.
     """
     for first in range(0, len(data) - PREFIX + 1, POSITIONS_AT_ONCE):
         sampled, names = prefix_names(data[first:first + POSITIONS_AT_ONCE + PREFIX - 1])
@@ -68,42 +69,58 @@ def blocks_of(data: bytes) -> Iterator[pd.DataFrame]:
         chosen = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
         starts = np.flatnonzero(np.diff(chosen, prepend=-1))
         length = np.diff(starts, append=len(chosen))
-        yield pd.DataFrame({"start": starts + first, "length": length, "sample": sampled[chosen[starts]].view(np.int64),
-                            "content": _named(names[starts], names[starts + length - 1], length.astype(np.uint64)).view(np.int64)})
+        content = _named(names[starts], names[starts + length - 1], length.astype(np.uint64))
+        yield starts + first, length, sampled[chosen[starts]].view(np.int64), content.view(np.int64)
 
 
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _gathered(parts: Iterator[tuple[int, tuple[np.ndarray, ...]]], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Tables of many rows from arrays of few, each with its ``doc_id``."""
+    held: list[tuple[int, tuple[np.ndarray, ...]]] = []
+    rows = 0
+
+    def table() -> pd.DataFrame:
+        doc_ids = np.repeat([doc_id for doc_id, _ in held], [len(arrays[0]) for _, arrays in held])
+        return pd.DataFrame({"doc_id": doc_ids} | {
+            name: np.concatenate([arrays[i] for _, arrays in held]) for i, name in enumerate(columns)})
+
+    for part in parts:
+        held.append(part)
+        rows += len(part[1][0])
+        if rows >= ROWS_AT_ONCE:
+            yield table()
+            held, rows = [], 0
+    if held:
+        yield table()
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, rows = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True):
-                for blocks in blocks_of(_bytes(text)):
-                    held.append(blocks.assign(doc_id=doc_id))
-                    rows += len(blocks)
-                if rows >= ROWS_AT_ONCE:
-                    yield pd.concat(held)
-                    held, rows = [], 0
-        if held:
-            yield pd.concat(held)
+        return _gathered(((doc_id, blocks) for batch in batches
+                          for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True)
+                          for blocks in blocks_of(_bytes(text))), ["start", "length", "sample", "content"])
 
     return docs.mapInPandas(cut, "doc_id long, start int, length int, sample long, content long")
 
 
 def _open_prefixes(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     """``name, doc_id, start`` of each prefix in ``blocks``."""
-    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def named_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
         for batch in batches:
             for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["blocks"], strict=True):
-                data, starts, found = _bytes(text), [], []
-                for block in wanted:
-                    start, length = block["start"], block["length"]
-                    found.append(prefix_names(data[start:start + length + PREFIX - 1])[1])
-                    starts.append(np.arange(start, start + length))
-                yield pd.DataFrame({"name": np.concatenate(found).view(np.int64), "doc_id": doc_id, "start": np.concatenate(starts)})
+                data = _bytes(text)
+                # Naming a whole text at once is quicker than block by block, if it fits.
+                named = prefix_names(data)[1] if len(data) <= POSITIONS_AT_ONCE else None
+                for start, length in ((block["start"], block["length"]) for block in wanted):
+                    found = (named[start:start + length] if named is not None else
+                             prefix_names(data[start:start + length + PREFIX - 1])[1])
+                    yield doc_id, (found.view(np.int64), np.arange(start, start + length))
+
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _gathered(named_blocks(batches), ["name", "start"])
 
     by_doc = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("blocks"))
     return docs.join(by_doc, "doc_id").mapInPandas(names, "name long, doc_id long, start int")
@@ -130,19 +147,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeat an id with the same text are one document. Shorter texts have no rows.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= PREFIX))
-    blocks = written(_blocks(docs), "blocks")
-    shared = blocks.groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample")
-    blocks = written(blocks.join(written(shared, "shared-samples"), "sample"), "shared-blocks")
+    every = written(_blocks(docs), "blocks")
+    shared = every.groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample")
+    blocks = written(every.join(written(shared, "shared-samples"), "sample"), "shared-blocks")
+    discard(every)
 
     placed = written(_with_first(blocks, ["sample", "content"], "first-blocks", "left"), "placed-blocks")
+    discard(blocks)
     # A sampled position with different surroundings: its first blocks may still share some prefixes.
     firsts = placed.where(~F.coalesce("later", F.lit(False)))
     several = firsts.groupBy("sample").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("sample")
     prefixes = written(_open_prefixes(docs, firsts.join(written(several, "open-samples"), "sample").select(
         "doc_id", "start", "length").distinct()), "open-prefixes")
-    return (placed.where("later").select("doc_id", "start", "length")
-            .unionByName(_with_first(prefixes, ["name"], "first-prefixes", "inner").where("later")
-                         .select("doc_id", "start", F.lit(1).alias("length"))))
+    later_prefixes = _with_first(prefixes, ["name"], "first-prefixes", "inner").where("later")
+    found = written(placed.where("later").select("doc_id", "start", "length").unionByName(
+        later_prefixes.select("doc_id", "start", F.lit(1).alias("length"))), "repeats")
+    discard(placed, prefixes)
+    return found
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -168,9 +189,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                              pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])], axis=1)
 
     end = F.col("start") + F.col("length") + PREFIX - 1
-    passages = (repeated_passages(docs).groupBy("doc_id")
-                .agg(F.collect_set(F.struct("start", end.alias("end"))).alias("passages")))
-    return (docs.select("doc_id", "text").join(written(passages, "passages"), "doc_id", "left")
+    repeats = repeated_passages(docs)
+    passages = written(repeats.groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", end.alias("end"))).alias("passages")), "passages")
+    discard(repeats)
+    return (docs.select("doc_id", "text").join(passages, "doc_id", "left")
             .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
