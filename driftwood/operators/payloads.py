@@ -51,19 +51,14 @@ def nest_attributes(attrs: DataFrame, key: str = "click_id", map_key: str = "pag
                     out: str = "attributes") -> DataFrame:
     """One map per ``key`` from each ``map_key`` to the values of its last row by ``order``.
 
-    Done in one shuffle: the rows of a key are collected (a click carries a
-    handful of attributes), sorted by ``(map_key, order)`` and the last entry
-    of each ``map_key`` run is kept. Repeated identical rows change nothing;
-    NULL values stay NULL inside the struct.
+    The last row of each ``(key, map_key)`` is found first, so only what goes
+    into a map is ever gathered. Repeated identical rows change nothing; NULL
+    values stay NULL inside the struct.
     """
-    entry = F.struct(F.col(map_key).alias("k"), F.col(order).alias("o"),
-                     F.struct(*[F.col(v) for v in values]).alias("v"))
-    grouped = attrs.where(F.col(map_key).isNotNull()).groupBy(key).agg(
-        F.array_sort(F.collect_list(entry)).alias("_entries"))
-    last_of_run = F.filter("_entries", lambda e, i: (i == F.size("_entries") - 1)
-                           | (F.col("_entries")[i + 1]["k"] != e["k"]))
-    return grouped.select(key, F.map_from_entries(F.transform(
-        last_of_run, lambda e: F.struct(e["k"], e["v"]))).alias(out))
+    last = (attrs.where(F.col(map_key).isNotNull()).groupBy(key, map_key)
+            .agg(F.max(F.struct(F.col(order).alias("o"), F.struct(*values).alias("v"))).alias("_last")))
+    entries = F.array_sort(F.collect_list(F.struct(F.col(map_key), F.col("_last.v"))))
+    return last.groupBy(key).agg(F.map_from_entries(entries).alias(out))
 
 
 def page_popularity(attrs: DataFrame) -> DataFrame:

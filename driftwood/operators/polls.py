@@ -18,6 +18,13 @@ from driftwood.functions.timeutil import seconds_between, whole_seconds_between
 from driftwood.operators.sequence import number_rows
 
 
+OFFSETS_PER_RANGE = 1 << 18
+
+
+def _offset_range(offset: str) -> Column:
+    return F.floor(F.col(offset) / OFFSETS_PER_RANGE)
+
+
 def is_received(with_payload: bool = True) -> Column:
     """A poll that delivered a message: no error and a payload (or an offset)."""
     delivered = F.col("value").isNotNull() if with_payload else F.col("offset").isNotNull()
@@ -102,23 +109,20 @@ def consumer_group_lag(polls: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each group's last received offset trails the end of each partition.
 
     ``lag`` counts the distinct messages of the partition above the group's
-    last offset. The per-group positions are one row per group and partition,
-    a table sized by configuration rather than data, so it is broadcast (after
-    a size check) and the message side is never shuffled by partition - which
-    keeps one hot partition from landing in a single task.
+    last offset. Messages are counted once per range of ``OFFSETS_PER_RANGE``
+    offsets, whatever the number of groups. A group adds up the ranges above its
+    offset and looks at single messages only in the range that holds it.
     """
-    positions = (polls.where(F.col("offset").isNotNull())
-                 .groupBy("group_id", "topic", "partition")
-                 .agg(F.max("offset").alias("last_offset")))
-    distinct_offsets = messages.select("topic", "partition", "offset").dropDuplicates()
-    ends = distinct_offsets.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-    pos = positions
-    msg = distinct_offsets.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
-                                  F.col("offset").alias("_o"))
-    behind = (msg.join(pos, (msg["_t"] == pos["topic"]) & (msg["_p"] == pos["partition"])
-                       & (msg["_o"] > pos["last_offset"]))
-              .groupBy("group_id", "topic", "partition").agg(F.count("*").alias("lag")))
-    return (positions.join(ends, ["topic", "partition"], "left")
-            .join(behind, ["group_id", "topic", "partition"], "left")
-            .select("group_id", "topic", "partition", "last_offset", "end_offset",
-                    F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")))
+    partition = ["topic", "partition"]
+    positions = (polls.where(F.col("offset").isNotNull()).groupBy("group_id", *partition)
+                 .agg(F.max("offset").alias("last_offset")).withColumn("range", _offset_range("last_offset")))
+    offsets = messages.select(*partition, _offset_range("offset").alias("range"), "offset").dropDuplicates()
+    ranges = offsets.groupBy(*partition, "range").agg(F.count("*").alias("n"), F.max("offset").alias("end_offset"))
+    ends = ranges.groupBy(*partition).agg(F.max("end_offset").alias("end_offset"))
+    above = (positions.join(ranges.withColumnRenamed("range", "later_range"), partition)
+             .where(F.col("later_range") > F.col("range")).select("group_id", *partition, "n"))
+    beside = (positions.join(offsets, [*partition, "range"]).where(F.col("offset") > F.col("last_offset"))
+              .select("group_id", *partition, F.lit(1).cast("bigint").alias("n")))
+    lags = above.unionByName(beside).groupBy("group_id", *partition).agg(F.sum("n").alias("lag"))
+    return (positions.join(ends, partition, "left").join(lags, ["group_id", *partition], "left")
+            .select("group_id", *partition, "last_offset", "end_offset", F.coalesce("lag", F.lit(0)).alias("lag")))

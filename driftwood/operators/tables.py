@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -56,16 +57,14 @@ def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: 1-based position, rows, NULLs and distinct non-NULL values.
 
-    One aggregate computes every figure; the result is unpivoted to one row
-    per column.
+    Each column is counted by itself, from a scan that reads no other, and its
+    values are combined before they are shuffled.
     """
-    aggs = [F.count("*").alias("n_rows")]
-    for i, name in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(name).isNull()).alias(f"nulls_{i}"))
-        aggs.append(F.count_distinct(F.col(name)).alias(f"distinct_{i}"))
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("position"),
-                     F.col("n_rows").alias("n_rows"), F.col(f"nulls_{i}").alias("n_nulls"),
-                     F.col(f"distinct_{i}").alias("n_distinct"))
-            for i, name in enumerate(df.columns)]
-    return wide.select(F.inline(F.array(*rows)))
+    def profile(position: int, name: str) -> DataFrame:
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+        n_nulls = F.sum(F.when(F.col("value").isNull(), F.col("n")))
+        return values.agg(F.lit(name).alias("column_name"), F.lit(position).alias("position"),
+                          F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+                          F.coalesce(n_nulls, F.lit(0)).alias("n_nulls"), F.count("value").alias("n_distinct"))
+
+    return reduce(DataFrame.unionByName, [profile(i, name) for i, name in enumerate(df.columns, 1)])

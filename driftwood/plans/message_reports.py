@@ -200,9 +200,8 @@ def approx_message_size_quantiles(spark: SparkSession, tables_dir: str, accuracy
     ``percentile_approx`` merges quantile sketches map-side; with
     ``accuracy`` 10,000 the rank error is at most 0.01% of the count.
     """
-    sizes = (M.distinct_messages(_messages(spark, tables_dir).select(*M.MESSAGE_KEY, "value"))
-             .where(F.col("value").isNotNull())
-             .select("topic", F.octet_length("value").cast("bigint").alias("size")))
+    size = F.octet_length("value").cast("bigint").alias("size")
+    sizes = M.distinct_messages(_messages(spark, tables_dir).select(*M.MESSAGE_KEY, size)).where(F.col("size").isNotNull())
     q = F.percentile_approx("size", [0.5, 0.95, 0.99], accuracy)
     return (sizes.groupBy("topic").agg(F.count("*").alias("n_messages"), q.alias("_q"))
             .select("topic", "n_messages", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),

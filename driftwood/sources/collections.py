@@ -2,8 +2,9 @@
 
 All collections share one Parquet folder partitioned by collection; each
 collection is registered as its own catalog table over its partition.
-Loading is an upsert by ``doc_id``: documents already present are skipped,
-so loading the same export again changes nothing.
+Loading is an upsert by ``doc_id`` that writes a new version of the folder, so
+tables of earlier loads stay as they were, a load that stops halfway changes
+nothing, and loading the same export again gives the same documents.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from driftwood.operators.documents import parse_documents
 from driftwood.session import new_name
+from driftwood.sources.lake import read_state, write_state
 from driftwood.sources.streams import path_exists
 
-QUARANTINE = "_quarantine"
+DOCUMENT_SCHEMA = "doc_id string, doc variant"
 
 
 def _table_name(collection: str, suffix: str) -> str:
@@ -29,31 +31,32 @@ def load_collections(spark: SparkSession, lines: DataFrame, root: str,
                      collections: Sequence[str]) -> dict[str, str]:
     """Load exported document lines into ``root`` and register one table per collection.
 
-    Lines that are not exactly one JSON object go to ``root/_quarantine``
-    with their ``doc_id`` and reason. Every named collection gets a table,
-    empty when it has no valid lines. Returns collection -> table name.
+    A document replaces the one stored under its ``doc_id``. Lines that are not
+    exactly one JSON object are kept in ``root/quarantine``, each once, with
+    their ``doc_id`` and reason. Every named collection gets a table, empty when
+    it has no valid lines. Returns collection -> table name.
     """
     parsed = parse_documents(lines)
-    parsed.where(F.col("reason").isNotNull()).select("collection", "doc_id", "reason") \
-        .write.mode("append").parquet(f"{root}/{QUARANTINE}")
-    incoming = (parsed.where(F.col("reason").isNull())
-                .dropDuplicates(["collection", "doc_id"]).select("doc_id", "doc", "collection"))
-    loaded = [c for c in collections if path_exists(spark, f"{root}/collection={c}")]
-    if loaded:
-        existing = (spark.read.option("basePath", root)
-                    .parquet(*[f"{root}/collection={c}" for c in loaded]).select("collection", "doc_id"))
-        incoming = incoming.join(existing, ["collection", "doc_id"], "left_anti")
-    incoming.write.mode("append").partitionBy("collection").parquet(root)
+    rejected = parsed.where(F.col("reason").isNotNull()).select("collection", "doc_id", "reason")
+    earlier = read_state(spark, f"{root}/quarantine")
+    write_state(spark, f"{root}/quarantine", (rejected if earlier is None else rejected.unionByName(earlier)).distinct())
+
+    documents = (parsed.where(F.col("reason").isNull())
+                 .dropDuplicates(["collection", "doc_id"]).select("doc_id", "doc", "collection"))
+    stored = read_state(spark, f"{root}/documents")
+    if stored is not None:
+        kept = stored.join(documents.select("collection", "doc_id"), ["collection", "doc_id"], "left_anti")
+        documents = documents.unionByName(kept)
+    location = write_state(spark, f"{root}/documents", documents, ["collection"])
+
     suffix = new_name("docs")
     tables = {}
     for name in collections:
-        table = _table_name(name, suffix)
-        location = f"{root}/collection={name}"
-        if not path_exists(spark, location):
-            spark.createDataFrame([], "doc_id string, doc variant").write.parquet(location)
-        spark.catalog.createTable(table, path=location, source="parquet",
-                                  schema=spark.read.parquet(location).schema)
-        tables[name] = table
+        folder = f"{location}/collection={name}"
+        if not path_exists(spark, folder):
+            spark.createDataFrame([], DOCUMENT_SCHEMA).write.parquet(folder)
+        tables[name] = _table_name(name, suffix)
+        spark.catalog.createTable(tables[name], path=folder, source="parquet", schema=spark.read.parquet(folder).schema)
     return tables
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,13 +77,22 @@ def read_state(spark: SparkSession, state: str) -> DataFrame | None:
     return spark.read.parquet(f"{state}/{VERSION_PREFIX}{versions[-1]}")
 
 
+def write_state(spark: SparkSession, state: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    """Write ``rows`` as the next version of a current-state table; returns its folder.
+
+    A version counts only once its ``_SUCCESS`` marker exists, so readers never
+    see a half-written one and a failed run leaves the previous version current.
+    What such a run left behind is overwritten.
+    """
+    folder = f"{state}/{VERSION_PREFIX}{max(_versions(spark, state), default=0) + 1}"
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    return folder
+
+
 def apply_latest(spark: SparkSession, state: str, rows: DataFrame, path_col: str = "file_path") -> int:
     """Merge extract rows into the current-state table at ``state``; returns the new version.
 
-    Rows without a valid folder date are ignored. The merged table is written
-    as a new version folder; a version counts only once its ``_SUCCESS``
-    marker exists, so readers never see a half-written merge and a failed
-    run leaves the previous version current. Applying the same rows again,
+    Rows without a valid folder date are ignored. Applying the same rows again,
     or days in any order, yields the same table.
     """
     dated = (L.with_path_date(rows, path_col).where(F.col("extracted_at").isNotNull())
@@ -93,10 +103,7 @@ def apply_latest(spark: SparkSession, state: str, rows: DataFrame, path_col: str
     if current is not None:
         merged_input = merged_input.unionByName(current.select(*cols))
     merged = L.latest_records(merged_input)
-    versions = _versions(spark, state)
-    version = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(f"{state}/{VERSION_PREFIX}{version}")
-    return version
+    return int(write_state(spark, state, merged).rpartition(VERSION_PREFIX)[2])
 
 
 def read_latest(spark: SparkSession, state: str) -> DataFrame:
@@ -113,12 +120,19 @@ def read_latest(spark: SparkSession, state: str) -> DataFrame:
 DAY_KEY = "backfill_day"
 
 
+DAYS_AT_ONCE = 16
+
+
 class BackfillCountMismatch(RuntimeError):
     pass
 
 
 def _move_all(spark: SparkSession, src: str, dst: str, only_parquet: bool) -> int:
-    """Move the files directly inside ``src`` into ``dst``; returns how many moved."""
+    """Move the files directly inside ``src`` into ``dst``; returns how many moved.
+
+    With ``only_parquet``, just those that Spark reads: no other kind, and none
+    whose name starts with ``_`` or ``.``.
+    """
     jvm = spark.sparkContext._jvm
     s, fs = _fs(spark, src)
     if not fs.exists(s):
@@ -128,7 +142,7 @@ def _move_all(spark: SparkSession, src: str, dst: str, only_parquet: bool) -> in
     moved = 0
     for st in fs.listStatus(s):
         name = st.getPath().getName()
-        if st.isDirectory() or (only_parquet and not name.endswith(".parquet")):
+        if st.isDirectory() or (only_parquet and (name[0] in "_." or not name.endswith(".parquet"))):
             continue
         if not fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(d, name)):
             raise OSError(f"could not move {st.getPath()} to {d}")
@@ -230,16 +244,21 @@ def backfill_path_date(spark: SparkSession, root: str, years: Sequence[str], mon
     day = day_folder(F.col("_file"))
     dated = source.select(*data_cols, folder_date_text_col("_file").alias(name),
                           F.regexp_replace(day, "/", "_").alias(DAY_KEY))
-    dated.write.partitionBy(DAY_KEY).parquet(f"{run}/new")
+    # Rows of a day are brought together, so that it gets few files; a large day is split.
+    dated.hint("rebalance", DAY_KEY).write.partitionBy(DAY_KEY).parquet(f"{run}/new")
     expected = {r[DAY_KEY]: r["n"] for r in dated.groupBy(DAY_KEY).agg(F.count("*").alias("n")).collect()}
     staged = spark.read.parquet(f"{run}/new")
     written = {r[DAY_KEY]: r["n"] for r in staged.groupBy(DAY_KEY).agg(F.count("*").alias("n")).collect()}
     if expected != written:
         raise BackfillCountMismatch(f"staged row counts differ from the source: {expected} vs {written}")
-    for key in sorted(expected):
+
+    def replace_day(key: str) -> None:
         folder = key.replace("_", "/")
         _move_all(spark, f"{run}/new/{DAY_KEY}={key}", f"{run}/ready/{folder}", only_parquet=True)
         _swap_day(spark, root, run, folder)
+
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:  # renames wait for the file system, not for this process
+        list(pool.map(replace_day, sorted(expected)))
     counts = spark.createDataFrame([(k.replace("_", "/"), v) for k, v in expected.items()],
                                    "path string, n_rows bigint")
     status = (F.when(~F.col("valid"), "invalid_date")

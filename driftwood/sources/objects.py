@@ -106,7 +106,9 @@ def delete_objects(spark: SparkSession, manifest_path: str, root: str, audit_pat
     deleted is fixed before anything is deleted. The audit table is written
     once to ``audit_path`` and returned; reading it never repeats deletes.
     """
-    manifest = spark.read.parquet(manifest_path).select("key", "size")
+    # A manifest is a small file even for very many objects; deleting them is worth many tasks.
+    manifest = (spark.read.parquet(manifest_path).select("key", "size")
+                .repartition(4 * spark.sparkContext.defaultParallelism, "key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _delete(root, dry_run, batches)

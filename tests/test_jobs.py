@@ -7,8 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwood.operators.messages import decode_json_fields, validate_purchases
+from driftwood.operators.payloads import nest_attributes
+from driftwood.operators.polls import OFFSETS_PER_RANGE, consumer_group_lag
+from driftwood.operators.tables import profile_columns
 from driftwood.plans import message_reports, table_jobs
 from driftwood.session import new_name
+from driftwood.sources.collections import load_collections, read_collections
+from driftwood.sources.lake import read_state
 from driftwood.sources.streams import read_sink, run_available, stream_parquet
 from driftwood.streaming.consumers import consume_in_batches
 
@@ -74,3 +79,40 @@ def test_handler_gets_at_most_ten_messages(spark, scratch):
     sizes = [int(open(os.path.join(calls, n)).read()) for n in os.listdir(calls)]
     assert sorted(sizes) == [7, 10, 10, 10]
     assert read_sink(spark, f"{scratch}/sink", rows.schema).count() == 37
+
+
+def test_loading_again_replaces_changed_documents(spark, scratch):
+    # These documents are made up for the test.
+    def load(*lines):
+        tables = load_collections(spark, spark.createDataFrame(lines, "collection string, doc_id string, body string"),
+                                  f"{scratch}/store", ["a", "b"])
+        return {(r.collection, r.doc_id): r.doc for r in read_collections(spark, tables).select(
+            "collection", "doc_id", F.to_json("doc").alias("doc")).collect()}
+
+    first = [("a", "1", '{"x":1}'), ("a", "2", '{"x":2}'), ("a", "3", "[]")]
+    assert load(*first) == load(*first) == {("a", "1"): '{"x":1}', ("a", "2"): '{"x":2}'}
+    assert load(("a", "2", '{"x":5}'), ("b", "2", "{}")) == {
+        ("a", "1"): '{"x":1}', ("a", "2"): '{"x":5}', ("b", "2"): "{}"}
+    assert [r.doc_id for r in read_state(spark, f"{scratch}/store/quarantine").collect()] == ["3"]
+
+
+def test_lag_over_several_ranges_of_offsets(spark):
+    offsets = [0, 5, 6, OFFSETS_PER_RANGE + 1, 3 * OFFSETS_PER_RANGE]
+    messages = spark.createDataFrame([("t", 0, o) for o in offsets * 2], "topic string, partition int, offset long")
+    polls = spark.createDataFrame([("g", "t", 0, 5), ("g", "t", 0, 0), ("h", "t", 0, offsets[-1]), ("i", "u", 0, 1)],
+                                  "group_id string, topic string, partition int, offset long")
+    assert {(r.group_id, r.end_offset, r.lag) for r in consumer_group_lag(polls, messages).collect()} == {
+        ("g", offsets[-1], 3), ("h", offsets[-1], 0), ("i", None, 0)}
+
+
+def test_last_attribute_of_a_page_wins(spark):
+    rows = [(1, "p", 1, "a", "x"), (1, "p", 2, "b", None), (1, "p", 2, "b", None), (1, "q", 1, "c", "y"), (2, None, 1, "d", "z")]
+    attrs = spark.createDataFrame(rows, "click_id long, page string, attr_seq int, element string, content string")
+    (row,) = nest_attributes(attrs).collect()
+    assert row.click_id == 1 and {k: tuple(v) for k, v in row.attributes.items()} == {"p": ("b", None), "q": ("c", "y")}
+
+
+def test_profile_of_columns(spark):
+    table = spark.createDataFrame([(1, None), (1, "a"), (None, "b")], "n int, s string")
+    assert [tuple(r) for r in profile_columns(table).orderBy("position").collect()] == [("n", 1, 3, 1, 1), ("s", 2, 3, 1, 2)]
+    assert [tuple(r)[2:] for r in profile_columns(table.limit(0)).collect()] == [(0, 0, 0)] * 2
