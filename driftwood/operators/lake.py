@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.functions.paths import day_folder, folder_date_text, folder_date_timestamp, folders
+from driftwood.functions.paths import day_folder, folder_date, folder_date_text, folder_date_timestamp, folders
 
 YEARS_2019_2021 = ("2019", "2020", "2021")
 # Zero-padded month and day folder names, as the extract writes them.
@@ -104,3 +104,31 @@ def latest_records(rows: DataFrame, key: str = "record_id", date_col: str = "ext
             .groupBy(key).agg(F.array_sort(F.collect_set("_day")).alias(days_col)))
     return (best.join(seen, key)
             .select(key, date_col, days_col, *[F.col("_best")[v].alias(v) for v in values]))
+
+
+def daily_statuses(rows: DataFrame, path_col: str = "file_path") -> DataFrame:
+    """``(record_id, day, version)`` of rows in a valid day folder.
+
+    ``version`` holds ``updated_at`` and the trimmed, lower-cased ``status``; the
+    greatest version of a record's day is the one that counts.
+    """
+    status = F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")).alias("status")
+    return (rows.select("record_id", folder_date(F.col(path_col)).alias("day"), F.struct("updated_at", status).alias("version"))
+            .where(F.col("day").isNotNull()))
+
+
+def latest_of_day(statuses: DataFrame) -> DataFrame:
+    return statuses.groupBy("record_id", "day").agg(F.max("version").alias("version"))
+
+
+def status_periods(statuses: DataFrame) -> DataFrame:
+    """From when until when each record had which status; the last period has no end.
+
+    Takes one row per record and day, so a window holds at most a row per day.
+    """
+    in_order = Window.partitionBy("record_id").orderBy("day")
+    status = F.col("version.status")
+    changes = (statuses.select("record_id", "day", status.alias("status"), F.lag(status).over(in_order).alias("before"),
+                               F.row_number().over(in_order).alias("n"))
+               .where((F.col("n") == 1) | ~F.col("status").eqNullSafe(F.col("before"))))
+    return changes.select("record_id", F.col("day").alias("valid_from"), F.lead("day").over(in_order).alias("valid_to"), "status")

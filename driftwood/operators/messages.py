@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions import json as J
@@ -200,3 +200,25 @@ def duplicate_messages(df: DataFrame) -> DataFrame:
     """Messages that occur in more than one row, with their number of copies."""
     return (df.groupBy(*MESSAGE_KEY).agg(F.count("*").alias("copies"))
             .where(F.col("copies") > 1))
+
+
+# ------------------------------------------------------------ visits
+
+def click_sessions(clicks: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Visits of each ``user``: clicks that follow one another by at most ``gap``.
+
+    Clicks in the same slot of length ``gap`` always belong together, so they are
+    first reduced to one row per user and slot. What a user's window then sorts
+    is bounded by the time covered, however many clicks the user has.
+    """
+    micros = gap // dt.timedelta(microseconds=1)
+    slot = F.floor(F.unix_micros("timestamp") / micros)
+    slots = (clicks.groupBy("user", slot.alias("slot"))
+             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("n")))
+    in_order = Window.partitionBy("user").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    return (slots.withColumn("starts", F.coalesce(pause > micros, F.lit(True)).cast("int"))
+            .withColumn("session", F.sum("starts").over(in_order))
+            .groupBy("user", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("n_clicks"))
+            .drop("session"))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.timeutil import seconds_between, whole_seconds_between
-from driftwood.operators.sequence import number_rows
+from driftwood.operators.messages import MESSAGE_KEY, PARTITION_KEY, distinct_messages
+from driftwood.operators.sequence import exact_percentiles, number_rows
 
 
 OFFSETS_PER_RANGE = 1 << 18
@@ -126,3 +127,41 @@ def consumer_group_lag(polls: DataFrame, messages: DataFrame) -> DataFrame:
     lags = above.unionByName(beside).groupBy("group_id", *partition).agg(F.sum("n").alias("lag"))
     return (positions.join(ends, partition, "left").join(lags, ["group_id", *partition], "left")
             .select("group_id", *partition, "last_offset", "end_offset", F.coalesce("lag", F.lit(0)).alias("lag")))
+
+
+def first_deliveries(polls: DataFrame, messages: DataFrame) -> DataFrame:
+    """``(group_id, topic, micros)`` per group and message it received.
+
+    ``micros`` runs from the message's timestamp to the group's first receipt
+    of it; it is negative when the clocks disagree.
+    """
+    received = (polls.where(is_received(with_payload=False)).groupBy("group_id", *MESSAGE_KEY)
+                .agg(F.min("polled_at").alias("polled_at")))
+    sent = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp"))
+    return (received.join(sent, MESSAGE_KEY)
+            .select("group_id", "topic", (F.unix_micros("polled_at") - F.unix_micros("timestamp")).alias("micros")))
+
+
+def delivery_latency(deliveries: DataFrame) -> DataFrame:
+    """Count, mean, exact median, 95th percentile and maximum of :func:`first_deliveries`, in seconds."""
+    group = ["group_id", "topic"]
+    totals = deliveries.groupBy(*group).agg(F.count("*").alias("n_messages"), F.avg("micros").alias("mean"),
+                                            F.max("micros").alias("max"))
+    ranked = exact_percentiles(deliveries, group, "micros", [50, 95])
+    seconds = {"avg_seconds": "mean", "p50_seconds": "p50", "p95_seconds": "p95", "max_seconds": "max"}
+    return totals.join(ranked, group).select(*group, "n_messages",
+                                             *[(F.col(c) / 1e6).alias(name) for name, c in seconds.items()])
+
+
+def missed_messages(polls: DataFrame, messages: DataFrame) -> DataFrame:
+    """Messages between a group's first and last received offset of a partition that it never received.
+
+    A message is compared only with groups that were reading past it, so what is
+    joined is no more than what the groups received and missed together.
+    """
+    received = polls.where(is_received(with_payload=False)).select("group_id", *MESSAGE_KEY)
+    spans = received.groupBy("group_id", *PARTITION_KEY).agg(F.min("offset").alias("least"), F.max("offset").alias("greatest"))
+    passed = (distinct_messages(messages.select(*MESSAGE_KEY, "timestamp")).join(spans, PARTITION_KEY)
+              .where(F.col("offset").between(F.col("least"), F.col("greatest"))))
+    return (passed.join(received, ["group_id", *MESSAGE_KEY], "left_anti")
+            .select("group_id", *MESSAGE_KEY, "timestamp"))

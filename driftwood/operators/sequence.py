@@ -87,13 +87,13 @@ def running_max_before(df: DataFrame, group: Sequence[str], key: str, value: str
             .drop(_BUCKET, "_seq_in", "_seq_prev"))
 
 
-def key_gaps(df: DataFrame, group: Sequence[str], key: str, width: int = DEFAULT_BUCKET_WIDTH,
-             distinct: bool = True) -> DataFrame:
-    """Pairs of consecutive distinct keys ``a < b`` of each group with ``b - a > 1``.
+def consecutive_keys(df: DataFrame, group: Sequence[str], key: str, width: int = DEFAULT_BUCKET_WIDTH,
+                     distinct: bool = True) -> DataFrame:
+    """Each distinct key of a group with the next greater one: ``group..., after_key, before_key``.
 
-    Returns ``group..., after_key, before_key``. Pairs inside a bucket come from
-    a ``lead`` window per bucket; pairs that straddle buckets come from the
-    last key of one non-empty bucket and the first key of the next.
+    Pairs inside a bucket come from a ``lead`` window per bucket; pairs that
+    straddle buckets come from the last key of one non-empty bucket and the
+    first key of the next.
     """
     group = list(group)
     b = _bucketed(df.select(*group, key), group, key, width, distinct)
@@ -106,5 +106,41 @@ def key_gaps(df: DataFrame, group: Sequence[str], key: str, width: int = DEFAULT
                   _whole_group(group).orderBy(_BUCKET)))
               .where(F.col("before_key").isNotNull())
               .select(*group, F.col("_seq_hi").alias("after_key"), "before_key"))
-    pairs = inner.unionByName(across)
+    return inner.unionByName(across)
+
+
+def key_gaps(df: DataFrame, group: Sequence[str], key: str, width: int = DEFAULT_BUCKET_WIDTH,
+             distinct: bool = True) -> DataFrame:
+    """The pairs ``a < b`` of :func:`consecutive_keys` with ``b - a > 1``."""
+    pairs = consecutive_keys(df, group, key, width, distinct)
     return pairs.where(F.col("before_key") - F.col("after_key") > 1)
+
+
+def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, percents: Sequence[int],
+                      width: int = 1 << 20) -> DataFrame:
+    """Per group, the value at rank ``ceil(percent / 100 * rows)`` as ``p<percent>``.
+
+    ``value`` is integral and never NULL. Rows are first counted per range of
+    ``width`` values; the running count shows which range holds a rank, and only
+    there single values are counted. So no task holds more than the ranges of a
+    group or the distinct values of one range.
+    """
+    group = list(group)
+    ranged = df.select(*group, value, F.floor(F.col(value) / width).alias(_BUCKET))
+    upto = Window.partitionBy(*group).orderBy(_BUCKET)
+    rows = F.sum("_n").over(Window.partitionBy(*group))
+    ranks = F.array(*[F.struct(F.lit(p).alias("percent"), F.ceil(rows * p / F.lit(100)).alias("rank"))
+                      for p in percents])
+    wanted = (ranged.groupBy(*group, _BUCKET).agg(F.count("*").alias("_n"))
+              .select(*group, _BUCKET, (F.sum("_n").over(upto) - F.col("_n")).alias("_before"), "_n", ranks.alias("_ranks"))
+              .select("*", F.inline("_ranks"))
+              .where(F.col("rank").between(F.col("_before") + 1, F.col("_before") + F.col("_n")))
+              .select(*group, _BUCKET, "percent", (F.col("rank") - F.col("_before")).alias("rank")))
+    inside = Window.partitionBy(*group, _BUCKET).orderBy(value)
+    values = (ranged.join(wanted.select(*group, _BUCKET), [*group, _BUCKET], "left_semi")
+              .groupBy(*group, _BUCKET, value).agg(F.count("*").alias("_n"))
+              .withColumn("_upto", F.sum("_n").over(inside)))
+    found = (values.join(wanted, [*group, _BUCKET])
+             .where(F.col("rank").between(F.col("_upto") - F.col("_n") + 1, F.col("_upto"))))
+    return found.groupBy(*group).agg(*[F.max(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}")
+                                       for p in percents])

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.operators import extract_files
 from driftwood.operators import lake as L
 from driftwood.session import new_work_dir
-from driftwood.sources.lake import apply_latest, read_latest
+from driftwood.sources.lake import apply_history, apply_latest, read_latest
 from driftwood.sources.tables import read_table
 
 LAKE_COLUMNS = ["record_id", "file_path", "account_code", "status", "amount_cents", "updated_at",
@@ -56,6 +57,23 @@ def upsert_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latest(spark, state)
 
 
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when until when each record of the extract had which status."""
+    return apply_history(spark, new_work_dir(spark, "record_history"), _rows(spark, tables_dir))
+
+
+def lake_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns and types of the extract's files per day folder, and where they conflict.
+
+    Files that cannot be read are listed in the table ``unreadable`` of the job's work folder.
+    """
+    work = new_work_dir(spark, "schema_drift")
+    extract_files.file_columns(read_table(spark, tables_dir, "extract_files")).write.parquet(f"{work}/columns")
+    columns = spark.read.parquet(f"{work}/columns")
+    extract_files.unreadable_files(columns).write.parquet(f"{work}/unreadable")
+    return extract_files.schema_drift(columns)
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 _FOLDER_DATE_SQL = """
@@ -88,3 +106,18 @@ SELECT g.path,
        CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
 FROM g LEFT JOIN c USING (path)
 """
+
+RECORD_HISTORY_SQL = r"""
+WITH dated AS (
+    SELECT record_id, updated_at, lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS status,
+           try_strptime(regexp_extract(file_path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d')::DATE AS day
+    FROM lake_rows
+), daily AS (
+    SELECT record_id, day, status FROM dated WHERE day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY record_id, day ORDER BY updated_at DESC NULLS LAST, status DESC) = 1
+), changes AS (
+    SELECT * FROM daily
+    QUALIFY lag(status) OVER (PARTITION BY record_id ORDER BY day) IS DISTINCT FROM status
+)
+SELECT record_id, day AS valid_from, lead(day) OVER (PARTITION BY record_id ORDER BY day) AS valid_to, status FROM changes
+"""

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from driftwood.functions.timeutil import utc_date
 from driftwood.operators import messages as M
 from driftwood.operators import polls as P
-from driftwood.operators.avro import decode_records, resolve_schemas
+from driftwood.operators.avro import decode_records, resolve_schemas, schema_compatibility
 from driftwood.plans.table_jobs import create_table_as
-from driftwood.session import new_name
+from driftwood.session import new_name, new_work_dir
 from driftwood.sources.tables import read_table
 
 JSON_CLICKS = "clicks.json"
@@ -139,6 +139,23 @@ def poll_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.poll_error_summary(read_table(spark, tables_dir, "poll_log"))
 
 
+def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long messages take until a group first receives them, per group and topic."""
+    deliveries = f"{new_work_dir(spark, 'delivery_latency')}/deliveries"  # read several times, so joined once
+    P.first_deliveries(read_table(spark, tables_dir, "poll_log"), _messages(spark, tables_dir)).write.parquet(deliveries)
+    return P.delivery_latency(spark.read.parquet(deliveries))
+
+
+def missed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that a group passed over without receiving them."""
+    return P.missed_messages(read_table(spark, tables_dir, "poll_log"), _messages(spark, tables_dir))
+
+
+def avro_schema_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each registered schema version and the one before it can read each other's data."""
+    return schema_compatibility(read_table(spark, tables_dir, "schema_history"))
+
+
 # ------------------------------------------------------------ users and purchases
 
 def _normalised_user(c):
@@ -176,6 +193,11 @@ def top_users_by_messages(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return top.select(rank.cast("int").alias("rank"), "user", "n_messages")
 
 
+def click_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each user over both click topics, ended by half an hour without a click."""
+    return M.click_sessions(click_users(spark, tables_dir))
+
+
 def purchase_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = M.decode_json_fields(read_messages(spark, tables_dir, PURCHASES), ["username"])
     return (df.select(*M.MESSAGE_KEY, "timestamp", _normalised_user(F.col("username")).alias("user"))
@@ -305,3 +327,32 @@ SELECT p.group_id, p.topic, p."partition", p.last_offset, e.end_offset,
                                  AND d."offset" > p.last_offset) AS lag
 FROM p LEFT JOIN e ON p.topic = e.topic AND p."partition" = e."partition"
 """
+
+DELIVERY_LATENCY_SQL = """
+WITH deliveries AS (
+    SELECT group_id, p.topic, epoch_us(min(polled_at)) - epoch_us(any_value(m.timestamp)) AS micros
+    FROM poll_log p JOIN (SELECT DISTINCT topic, partition, "offset", timestamp FROM messages) m
+      ON p.topic = m.topic AND p.partition = m.partition AND p."offset" = m."offset"
+    WHERE error IS NULL GROUP BY group_id, p.topic, p.partition, p."offset"
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic ORDER BY micros) AS rank,
+           count(*) OVER (PARTITION BY group_id, topic) AS n FROM deliveries
+)
+SELECT group_id, topic, count(*) AS n_messages, avg(micros) / 1e6 AS avg_seconds,
+       max(micros) FILTER (rank = (n + 1) // 2) / 1e6 AS p50_seconds,
+       max(micros) FILTER (rank = (95 * n + 99) // 100) / 1e6 AS p95_seconds, max(micros) / 1e6 AS max_seconds
+FROM ranked GROUP BY group_id, topic
+"""
+
+MISSED_MESSAGES_SQL = """
+WITH received AS (
+    SELECT DISTINCT group_id, topic, partition, "offset" FROM poll_log
+    WHERE error IS NULL AND topic IS NOT NULL AND partition IS NOT NULL AND "offset" IS NOT NULL
+), spans AS (
+    SELECT group_id, topic, partition, min("offset") AS lo, max("offset") AS hi FROM received GROUP BY ALL
+)
+SELECT DISTINCT s.group_id, m.topic, m.partition, m."offset", m.timestamp
+FROM messages m JOIN spans s ON m.topic = s.topic AND m.partition = s.partition AND m."offset" BETWEEN lo AND hi
+WHERE NOT EXISTS (FROM received r WHERE r.group_id = s.group_id AND r.topic = m.topic
+                  AND r.partition = m.partition AND r."offset" = m."offset")
+"""

@@ -13,13 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions.timeutil import utc_date
 from driftwood.operators.avro import encode_records, registry_schemas
 from driftwood.operators.payloads import ATTRIBUTE_MAP_TYPE, format_text_messages, nest_attributes
 from driftwood.session import new_work_dir
 from driftwood.sources.streams import read_sink, run_available, stream_table, write_batch
 from driftwood.sources.tables import read_table
 from driftwood.streaming import consumers as C
-from driftwood.streaming.publish import Topic, publish, publish_quarantining
+from driftwood.streaming.archive import archive_by_day, read_archive
+from driftwood.streaming.publish import Topic, convert_purchases, publish, publish_quarantining
 
 ENVELOPE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
@@ -129,6 +131,41 @@ def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sink(spark, f"{work}/sink", ENVELOPE_SCHEMA)
 
 
+def archive_messages_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of all topics from a Parquet archive in ``<topic>/yyyy/MM/dd`` folders."""
+    root = new_work_dir(spark, "message_archive")
+    run_available(archive_by_day(stream_table(spark, tables_dir, "messages"), root))
+    return read_archive(spark, root, ENVELOPE_SCHEMA)
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages in the quarantine tables of the three validating consumers, per topic, day and reason."""
+    work = new_work_dir(spark, "quarantine")
+
+    def registry() -> DataFrame:
+        return read_table(spark, tables_dir, "schema_versions")
+
+    def messages() -> DataFrame:
+        return stream_table(spark, tables_dir, "messages")
+
+    def places(name: str) -> tuple[str, str]:
+        return f"{work}/{name}/sink", f"{work}/{name}/checkpoint"
+
+    reasons = {"consume_json_clicks": "status", "consume_avro_clicks": "error", "consume_purchases": "reason"}
+    running = [C.consume_json_clicks(messages(), *places("consume_json_clicks")),
+               C.consume_avro_clicks(messages(), registry, *places("consume_avro_clicks")),
+               C.consume_purchases(messages(), *places("consume_purchases"))]
+    for query in running:
+        run_available(query)
+    rejected = None
+    for name, reason in reasons.items():
+        rows = read_sink(spark, f"{places(name)[0]}/quarantine", f"topic string, message_time timestamp, {reason} string")
+        rows = rows.select(F.lit(name).alias("consumer"), "topic", utc_date(F.col("message_time")).alias("day"),
+                           F.col(reason).alias("reason"))
+        rejected = rows if rejected is None else rejected.unionByName(rows)
+    return rejected.groupBy(*rejected.columns).agg(F.count("*").alias("n_messages"))
+
+
 # ------------------------------------------------------------ publishing
 
 def _published(spark: SparkSession, topic: Topic, id_col: str, as_text: bool = True) -> DataFrame:
@@ -197,3 +234,17 @@ def publish_text_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_batch(topic_rows, f"{work}/topic", uuid.uuid4().int >> 65)
     return read_sink(spark, f"{work}/topic", "click_id bigint, n bigint, key binary, value binary, topic string") \
         .select("click_id", "n", "value")
+
+
+PURCHASE_SCHEMA_ID = 3
+
+
+def convert_purchases_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid purchases of the JSON topic, published to purchases.avro under the registered schema."""
+    work = new_work_dir(spark, "convert_purchases")
+    topic = Topic("purchases.avro", path=f"{work}/topic")
+    schema = registry_schemas(read_table(spark, tables_dir, "schema_versions"), [PURCHASE_SCHEMA_ID])[PURCHASE_SCHEMA_ID]
+    run_available(convert_purchases(stream_table(spark, tables_dir, "messages"), "purchases", schema, PURCHASE_SCHEMA_ID,
+                                    topic, f"{work}/quarantine", f"{work}/checkpoint"))
+    columns = "source_partition int, source_offset bigint, key binary, value binary"
+    return read_sink(spark, topic.path, columns).select("source_partition", "source_offset", "key", "value")

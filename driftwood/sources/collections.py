@@ -23,8 +23,8 @@ from driftwood.sources.streams import path_exists
 DOCUMENT_SCHEMA = "doc_id string, doc variant"
 
 
-def _table_name(collection: str, suffix: str) -> str:
-    return f"{re.sub(r'[^A-Za-z0-9_]', '_', collection)}_{suffix}"
+def _table_name(database: str, collection: str) -> str:
+    return f"{database}.{re.sub(r'[^A-Za-z0-9_]', '_', collection)}"
 
 
 def load_collections(spark: SparkSession, lines: DataFrame, root: str,
@@ -33,8 +33,9 @@ def load_collections(spark: SparkSession, lines: DataFrame, root: str,
 
     A document replaces the one stored under its ``doc_id``. Lines that are not
     exactly one JSON object are kept in ``root/quarantine``, each once, with
-    their ``doc_id`` and reason. Every named collection gets a table, empty when
-    it has no valid lines. Returns collection -> table name.
+    their ``doc_id`` and reason. Every collection with documents gets a table in a
+    new database, and so does every one named in ``collections``, which may be
+    empty. Returns collection -> table name.
     """
     parsed = parse_documents(lines)
     rejected = parsed.where(F.col("reason").isNotNull()).select("collection", "doc_id", "reason")
@@ -49,17 +50,47 @@ def load_collections(spark: SparkSession, lines: DataFrame, root: str,
         documents = documents.unionByName(kept)
     location = write_state(spark, f"{root}/documents", documents, ["collection"])
 
-    suffix = new_name("docs")
+    database = new_name("collections")
+    spark.sql(f"CREATE DATABASE {database}")
+    found = [r.collection for r in spark.read.parquet(location).select(F.col("collection").cast("string")).distinct().collect()]
+    escaped = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
     tables = {}
-    for name in collections:
-        folder = f"{location}/collection={name}"
+    for name in [*collections, *sorted(set(found) - set(collections))]:
+        folder = f"{location}/collection={escaped(name)}"
         if not path_exists(spark, folder):
             spark.createDataFrame([], DOCUMENT_SCHEMA).write.parquet(folder)
-        tables[name] = _table_name(name, suffix)
-        spark.catalog.createTable(tables[name], path=folder, source="parquet", schema=spark.read.parquet(folder).schema)
+        tables[name] = _table_name(database, name)
+        spark.catalog.createTable(tables[name], path=folder, source="parquet", description=name,
+                                  schema=spark.read.parquet(folder).schema)
     return tables
 
 
+def list_collections(spark: SparkSession, database: str) -> dict[str, str]:
+    """The collections stored in a database, with their tables."""
+    return {t.description: f"{database}.{t.name}" for t in spark.catalog.listTables(database) if t.description}
+
+
+def export_collections(spark: SparkSession, database: str, folder: str) -> dict[str, str]:
+    """Write every collection of a database as JSON lines; returns the folder of each.
+
+    A line holds ``doc_id`` and the document as ``doc``.
+    """
+    folders = {}
+    for name, table in list_collections(spark, database).items():
+        folders[name] = f"{folder}/{table.rpartition('.')[2]}"
+        spark.table(table).select("doc_id", "doc").write.json(folders[name])
+    return folders
+
+
+def read_export(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Exported lines as ``(collection, doc_id, body)``, the form that :func:`load_collections` takes."""
+    lines = spark.createDataFrame([], "collection string, doc_id string, body string")
+    for name, folder in folders.items():
+        part = spark.read.schema(DOCUMENT_SCHEMA).json(folder)
+        lines = lines.unionByName(part.select(F.lit(name).alias("collection"), "doc_id", F.to_json("doc").alias("body")))
+    return lines
+
+
 def read_collections(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """All loaded collections as ``(collection, doc_id, doc)``."""
     parts = [spark.table(t).select(F.lit(c).alias("collection"), "doc_id", "doc") for c, t in tables.items()]

@@ -106,6 +106,18 @@ def apply_latest(spark: SparkSession, state: str, rows: DataFrame, path_col: str
     return int(write_state(spark, state, merged).rpartition(VERSION_PREFIX)[2])
 
 
+def apply_history(spark: SparkSession, state: str, rows: DataFrame) -> DataFrame:
+    """Merge extract rows into the history table under ``state``; returns its new version.
+
+    The status of each record and day is kept beside the history, so days can be
+    applied in any order, and applying one again changes nothing.
+    """
+    statuses = L.daily_statuses(rows)
+    known = read_state(spark, f"{state}/days")
+    days = write_state(spark, f"{state}/days", L.latest_of_day(statuses if known is None else statuses.unionByName(known)))
+    return spark.read.parquet(write_state(spark, f"{state}/history", L.status_periods(spark.read.parquet(days))))
+
+
 def read_latest(spark: SparkSession, state: str) -> DataFrame:
     """The current-state table with ``n_days``, the number of folder dates holding each record."""
     df = read_state(spark, state)

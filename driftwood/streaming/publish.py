@@ -21,7 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from driftwood.operators.avro import encode_records
+from driftwood.operators.messages import of_topic, validate_purchases
 from driftwood.sources.streams import write_batch
+from driftwood.streaming.consumers import dedupe_stream, start
 
 
 @dataclass
@@ -89,3 +92,27 @@ def publish_quarantining(records: DataFrame, id_col: str, value: Column, reject:
 
     writer = distinct.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+PURCHASE_RECORD = ["username", "currency", "amount"]
+
+
+def convert_purchases(stream: DataFrame, source: str, schema: dict, schema_id: int, topic: Topic,
+                      quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the valid JSON purchases of topic ``source`` again as registry-framed Avro.
+
+    Each message keeps its key and is sent once, with the partition and offset it
+    came from beside it in folder topics. Rejected messages go to ``quarantine``
+    with the reason.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_purchases(batch).persist()
+        good = encode_records(checked.where(F.col("reason").isNull()), PURCHASE_RECORD, schema, schema_id)
+        sent = good.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key",
+                           F.col("payload").alias("value"), F.lit(topic.name).alias("topic"),
+                           F.lit(None).cast("int").alias("partition"))
+        write_messages(sent, topic, batch_id)
+        write_batch(checked.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"), quarantine, batch_id)
+        checked.unpersist()
+
+    return start(dedupe_stream(of_topic(stream, source)), handle, checkpoint, trigger)

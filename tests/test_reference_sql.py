@@ -19,6 +19,9 @@ CASES = [
     (message_reports.redelivery_report, message_reports.REDELIVERY_REPORT_SQL),
     (message_reports.consume_progress, message_reports.CONSUME_PROGRESS_SQL),
     (message_reports.consumer_group_lag, message_reports.CONSUMER_GROUP_LAG_SQL),
+    (message_reports.delivery_latency, message_reports.DELIVERY_LATENCY_SQL),
+    (message_reports.missed_messages, message_reports.MISSED_MESSAGES_SQL),
+    (lake_jobs.record_history, lake_jobs.RECORD_HISTORY_SQL),
     (lake_jobs.extracted_rows_per_day, lake_jobs.EXTRACTED_ROWS_PER_DAY_SQL),
     (lake_jobs.lake_duplicate_rows, lake_jobs.LAKE_DUPLICATE_ROWS_SQL),
     (lake_jobs.partition_coverage, lake_jobs.PARTITION_COVERAGE_SQL),
