@@ -87,7 +87,7 @@ def leaks_in(text: str | None, items: list[tuple[object, str]], automaton) -> It
     for n, starts in shifts.items():
         item_id, item = items[n]
         edits, best = len(item) // CHARACTERS_PER_EDIT, None
-        done = -1
+        done = -len(item)  # a copy that lacks its beginning starts before the text
         for start in sorted(starts):
             if start <= done:
                 continue
