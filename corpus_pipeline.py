@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwood.llm.decontamination import find_leaks
-from driftwood.llm.exact_dedup import deduplicate_afresh
+from driftwood.llm.exact_dedup import deduplicate_afresh, text_digest
 from driftwood.llm.language import fit_languages, identified
 from driftwood.llm.near_dedup import near_duplicates
 from driftwood.llm.packing import packed_documents
@@ -20,9 +20,27 @@ from driftwood.llm.stages import written
 from driftwood.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows that have one of the ids. A row without an id always stays."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key`` that only rows of the same id and text share.
+
+    It is the id, but where that is null or has several texts a hash of both,
+    larger than any usual id: of two copies the one with an id of its own is the first.
+    """
+    content = F.xxhash64("doc_id", "text")
+    several = written(docs.groupBy(F.col("doc_id").alias("_id")).agg(F.min(content).alias("a"), F.max(content).alias("b"))
+                      .where("_id IS NOT NULL AND a < b").select("_id"), "ids-of-several-texts")
+    own = F.col("doc_id").isNotNull() & F.col("_id").isNull()
+    return (docs.join(several, F.col("doc_id") == F.col("_id"), "left")
+            .withColumn("_key", F.when(own, F.col("doc_id")).otherwise(F.shiftrightunsigned(content, 2) + F.lit(1 << 62))).drop("_id"))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_key").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows whose key is not a ``doc_id`` of ``found``."""
+    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").drop("_key")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,20 +50,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text, and one of rows that repeat an id with its text."""
-    left = _without(docs, deduplicate_afresh(docs).where(~F.col("kept")))
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return left.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") == 1).drop("_copy")
+    """Keep one row of each text, with an id if any has one."""
+    copies = deduplicate_afresh(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_copied")).distinct()
+    left = docs.withColumn("_digest", text_digest(F.col("text"))).join(
+        copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_copied")), "left_anti")
+    same = Window.partitionBy("doc_id", "_digest").orderBy("text")
+    return left.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") == 1).drop("_copy", "_digest")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    keyed = _keyed(docs)
+    return _without(keyed, near_duplicates(_by_key(keyed)).where(~F.col("kept")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    keyed = _keyed(docs)
+    return _without(keyed, find_leaks(_by_key(keyed), read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

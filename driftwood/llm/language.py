@@ -156,7 +156,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Lan
 
     shares = {row["lang"]: min(1.0, sample / row["count"]) for row in labelled.groupBy("lang").count().collect()}
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(1 << 30)
+    chance = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit("sample")), F.lit(1 << 30)) / F.lit(1 << 30)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
