@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.llm.decontamination import find_leaks
+from driftwood.llm.decontamination import find_leaks, is_phrase
 from driftwood.llm.exact_dedup import deduplicate_afresh, text_digest
 from driftwood.llm.language import fit_languages, identified
 from driftwood.llm.near_dedup import near_duplicates
@@ -65,9 +65,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark, unless it is so short that it may be an ordinary phrase."""
     keyed = _keyed(docs)
-    return _without(keyed, find_leaks(_by_key(keyed), read_table(spark, sf_dir, "benchmark")))
+    return _without(keyed, find_leaks(_by_key(keyed), read_table(spark, sf_dir, "benchmark")).where(~is_phrase()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,14 +13,14 @@ import pickle
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.sources.tables import read_table
 
 # One edit is allowed for so many characters of an item, so pieces are about as long.
 CHARACTERS_PER_EDIT = 16
-# Shorter items are ordinary phrases rather than evidence of a leak.
+# Shorter items may be ordinary phrases, so only exact copies between word borders count.
 LEAST_CHARACTERS = 32
 # Characters of items that are searched for at one time. A larger benchmark takes several passes.
 BLOCK_CHARACTERS = 2_000_000
@@ -59,7 +59,7 @@ def closest_end(pattern: str, text: str, most: int) -> tuple[int, int] | None:
 
 def pieces_of(item: str) -> tuple[int, list[tuple[int, str]]]:
     """The edits allowed in ``item``, and one piece more than that with the place of each."""
-    edits = len(item) // CHARACTERS_PER_EDIT
+    edits = len(item) // CHARACTERS_PER_EDIT if len(item) >= LEAST_CHARACTERS else 0
     cuts = [len(item) * i // (edits + 1) for i in range(edits + 2)]
     return edits, [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
@@ -77,6 +77,11 @@ def _automaton(block: bytes):
     return items, found
 
 
+def _between_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on over the start or the end of a span."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def leaks_in(text: str | None, items: list[tuple[object, str]], automaton) -> Iterator[tuple[object, int, int, int]]:
     """Each item that is in ``text``: its id, distance, start and end of the closest copy."""
     text = folded(text)
@@ -86,6 +91,11 @@ def leaks_in(text: str | None, items: list[tuple[object, str]], automaton) -> It
             shifts.setdefault(n, set()).add(end - at)
     for n, starts in shifts.items():
         item_id, item = items[n]
+        if len(item) < LEAST_CHARACTERS:
+            start = min((start for start in starts if _between_words(text, start, start + len(item))), default=None)
+            if start is not None:
+                yield item_id, 0, start, start + len(item)
+            continue
         edits, best = len(item) // CHARACTERS_PER_EDIT, None
         done = -len(item)  # a copy that lacks its beginning starts before the text
         for start in sorted(starts):
@@ -108,8 +118,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id, item_id, distance, start, end``, one row for each document
     and item: the closest copy, the earliest of equals, as a span of characters.
-    Case and kinds of white space make no difference. Items that are null or
-    shorter than ``LEAST_CHARACTERS`` are left out; equal items are all reported.
+    Case and kinds of white space make no difference. Of items shorter than
+    ``LEAST_CHARACTERS`` exact copies are found that neither begin nor end within
+    a word; :func:`is_phrase` tells them apart. Null items and short ones without
+    a letter or digit are left out; equal items are all reported.
     Documents without a copy, null and empty texts among them, give no row.
 
     The benchmark is searched for in blocks of bounded size, each in one pass
@@ -133,7 +145,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     block, held = [], 0
     for row in benchmark.select("item_id", "text").orderBy("item_id", "text").toLocalIterator():
         item = folded(row["text"])
-        if len(item) >= LEAST_CHARACTERS:
+        if len(item) >= LEAST_CHARACTERS or any(c.isalnum() for c in item):
             block.append((row["item_id"], item))
             held += len(item)
         if held >= BLOCK_CHARACTERS:
@@ -141,6 +153,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return result.unionByName(search(pickle.dumps(block))) if block else result
 
 
+def is_phrase() -> Column:
+    """Whether a row of :func:`find_leaks` is a copy of a short item, which is weak evidence of a leak."""
+    return (F.col("distance") == 0) & (F.col("end") - F.col("start") < LEAST_CHARACTERS)
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the place of the copy."""
     return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
