@@ -87,6 +87,22 @@ def running_max_before(df: DataFrame, group: Sequence[str], key: str, value: str
             .drop(_BUCKET, "_seq_in", "_seq_prev"))
 
 
+def running_sum_before(df: DataFrame, group: Sequence[str], key: str, value: str,
+                       out: str, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the group with a lower key; 0 for the first."""
+    group = list(group)
+    b = _bucketed(df, group, key, width, distinct=False)
+    inside = b.withColumn("_seq_in", F.sum(value).over(
+        Window.partitionBy(*group, _BUCKET).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)))
+    sums = b.groupBy(*group, _BUCKET).agg(F.sum(value).alias("_seq_sum"))
+    before = _whole_group(group).orderBy(_BUCKET).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = sums.select(*group, _BUCKET, F.sum("_seq_sum").over(before).alias("_seq_prev"))
+    return (inside.join(carried, [*group, _BUCKET])
+            .withColumn(out, F.coalesce("_seq_in", F.lit(0)) + F.coalesce("_seq_prev", F.lit(0)))
+            .drop(_BUCKET, "_seq_in", "_seq_prev"))
+
+
 def consecutive_keys(df: DataFrame, group: Sequence[str], key: str, width: int = DEFAULT_BUCKET_WIDTH,
                      distinct: bool = True) -> DataFrame:
     """Each distinct key of a group with the next greater one: ``group..., after_key, before_key``.

@@ -1,4 +1,4 @@
-"""Writing an intermediate result once, so that later steps read it instead of computing it again."""
+"""Tables that a job writes for itself: later steps read them instead of computing them again."""
 
 from __future__ import annotations
 

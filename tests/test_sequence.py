@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from driftwood.operators.sequence import key_gaps, number_rows, running_max_before
+from driftwood.operators.sequence import key_gaps, number_rows, running_max_before, running_sum_before
 
 
 def _frame(spark):
@@ -34,6 +34,14 @@ def test_running_max_matches_window(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_running_sum_matches_window(spark):
+    df = _frame(spark).dropDuplicates(["g", "k"])
+    got = running_sum_before(df, ["g"], "k", "v", "s", width=16).select("g", "k", "s")
+    w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("g", "k", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_key_gaps_matches_lead(spark):
     df = _frame(spark)
     got = key_gaps(df, ["g"], "k", width=16).select("g", "after_key", "before_key")
