@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.llm.stages import written
+from driftwood.sources.work_tables import written
 
 
 def _starred(edges: DataFrame, label: str) -> DataFrame:

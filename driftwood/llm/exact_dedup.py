@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm.stages import written
+from driftwood.sources.work_tables import written
 from driftwood.session import new_name
 from driftwood.sources.tables import read_table
 

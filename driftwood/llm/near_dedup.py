@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from driftwood.llm.components import components
-from driftwood.llm.stages import written
+from driftwood.sources.work_tables import written
 from driftwood.sources.tables import read_table
 
 SHINGLE_WORDS = 5

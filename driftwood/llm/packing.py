@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.sharding import numbered_in_shard
-from driftwood.llm.stages import written
+from driftwood.sources.work_tables import written
 from driftwood.sources.tables import read_table
 
 # How the vocabulary's texts are split before byte pairs are merged.

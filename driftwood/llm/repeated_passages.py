@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm.stages import discard, written
+from driftwood.sources.work_tables import discard, written
 from driftwood.sources.tables import read_table
 
 PREFIX = 100
