@@ -24,14 +24,19 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, of which the last value counts, in plans that ``spark`` runs from now on."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column) -> Column:
     """The JSON object as VARIANT, NULL when ``text`` is not exactly one object.
 
     White space around it is allowed; anything else beside it, arrays, scalars
     and ``null`` are not. Of a repeated key the last value counts, for which a
-    session setting is needed that this function makes.
+    session setting is needed that this function makes. A stream needs it when it starts.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_keys(SparkSession.active())
     alone = text.rlike(r"^[ \t\r\n]*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
     return F.when(alone, F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant"))
 

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.timeutil import utc_date
+from driftwood.operators import messages as M
 from driftwood.operators.avro import encode_records, registry_schemas
 from driftwood.operators.payloads import ATTRIBUTE_MAP_TYPE, format_text_messages, nest_attributes
 from driftwood.session import new_work_dir
 from driftwood.sources.streams import read_sink, run_available, stream_table, write_batch
 from driftwood.sources.tables import read_table
+from driftwood.sources.topic_log import append_messages, run_to_end, stream_topic
 from driftwood.streaming import consumers as C
 from driftwood.streaming.archive import archive_by_day, read_archive
 from driftwood.streaming.publish import Topic, convert_purchases, publish, publish_quarantining
@@ -70,6 +72,16 @@ def consume_text_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
                      "message_time timestamp, status string, text string")
 
 
+MESSAGES_AT_ONCE = 1_000_000
+BATCH_AFTER_BATCH = {"processingTime": "0 seconds"}
+
+
+def _logged_topic(spark: SparkSession, tables_dir: str, topic: str, work: str) -> DataFrame:
+    """A topic of the message dump, stored in order of its offsets and streamed from the first of them."""
+    append_messages(M.of_topic(read_table(spark, tables_dir, "messages"), topic), f"{work}/log")
+    return stream_topic(spark, f"{work}/log", topic, messages_at_once=MESSAGES_AT_ONCE)
+
+
 REPLAY_COLUMNS = ["topic", "partition", "offset", "value"]
 
 
@@ -81,8 +93,8 @@ def replay_messages(spark: SparkSession, tables_dir: str, topic: str = "iteratio
     partition - whatever offset that is.
     """
     work = new_work_dir(spark, "replay")
-    run_available(C.consume_envelopes(stream_table(spark, tables_dir, "messages"), f"{work}/sink",
-                                      f"{work}/checkpoint", topic=topic, columns=REPLAY_COLUMNS))
+    run_to_end(C.consume_envelopes(_logged_topic(spark, tables_dir, topic, work), f"{work}/sink", f"{work}/checkpoint",
+                                   columns=REPLAY_COLUMNS, trigger=BATCH_AFTER_BATCH, repeats=False))
     return read_sink(spark, f"{work}/sink", "topic string, partition int, offset bigint, value binary")
 
 
@@ -110,8 +122,8 @@ def consume_in_batches(spark: SparkSession, tables_dir: str, topic: str = "click
                        size: int = 10) -> DataFrame:
     """Every JSON click message with the id of the batch of at most ten that handled it."""
     work = new_work_dir(spark, "consume_in_batches")
-    run_available(C.consume_in_batches(stream_table(spark, tables_dir, "messages"), f"{work}/sink",
-                                       f"{work}/checkpoint", size=size, topic=topic))
+    run_to_end(C.consume_in_batches(_logged_topic(spark, tables_dir, topic, work), f"{work}/sink", f"{work}/checkpoint",
+                                    size=size, trigger=BATCH_AFTER_BATCH, repeats=False))
     return read_sink(spark, f"{work}/sink", "topic string, partition int, offset bigint, batch_id bigint")
 
 

@@ -8,12 +8,9 @@ is lost and nothing is written twice (sinks write each micro-batch
 idempotently, see :func:`driftwood.sources.streams.write_batch`).
 
 Messages are de-duplicated on ``(topic, partition, offset)`` with streaming
-state. Without a horizon the state keeps every key (RocksDB keeps it on
-local disk, partitioned across executors). With ``dedupe_horizon`` (for
-example ``"7 days"``) keys are forgotten that long after they were first
-seen, measured in processing time, which bounds the state; a copy arriving
-later than that would be kept again. Event time is never used for this, so
-late messages are never dropped.
+state that grows with the gaps between offsets (see
+:mod:`driftwood.streaming.deliveries`), so a copy is dropped however late it
+arrives. Event time is never used for this, so late messages are kept.
 """
 
 from __future__ import annotations
@@ -30,6 +27,7 @@ from driftwood.operators import messages as M
 from driftwood.operators import polls as P
 from driftwood.operators.avro import decode_records
 from driftwood.sources.streams import write_batch
+from driftwood.streaming.deliveries import first_deliveries
 
 Handler = Callable[[DataFrame, int], None]
 BatchHandler = Callable[[pd.DataFrame], None]
@@ -37,12 +35,9 @@ BatchHandler = Callable[[pd.DataFrame], None]
 CLICK_ALIASES = {"email": ("user_email",)}
 
 
-def dedupe_stream(stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+def dedupe_stream(stream: DataFrame) -> DataFrame:
     """Keep the first delivery of each ``(topic, partition, offset)``."""
-    if dedupe_horizon is None:
-        return stream.dropDuplicates(M.MESSAGE_KEY)
-    seen = stream.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", dedupe_horizon)
-    return seen.dropDuplicatesWithinWatermark(M.MESSAGE_KEY).drop("_seen_at")
+    return first_deliveries(stream, M.PARTITION_KEY, "offset")
 
 
 def start(stream: DataFrame, handler: Handler, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -50,6 +45,8 @@ def start(stream: DataFrame, handler: Handler, checkpoint: str, trigger: dict |
 
     The default trigger processes everything available and stops.
     """
+    # A started query keeps the settings of this moment, so those that JSON checks need are made before.
+    J.accept_repeated_keys(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -99,10 +96,10 @@ QUARANTINE_COLUMNS = ["key", "value", *M.MESSAGE_KEY, "message_time", "status"]
 
 
 def consume_json_clicks(stream: DataFrame, sink: str, checkpoint: str, topic: str = "clicks.json",
-                        trigger: dict | None = None, dedupe_horizon: str | None = None) -> StreamingQuery:
+                        trigger: dict | None = None) -> StreamingQuery:
     """Accepted JSON clicks to ``sink/accepted``; the rest, with status and missing
     key, to ``sink/quarantine``."""
-    msgs = dedupe_stream(M.of_topic(stream, topic), dedupe_horizon)
+    msgs = dedupe_stream(M.of_topic(stream, topic))
     handler = split_writer(sink, classify_json_clicks, JSON_CLICK_COLUMNS,
                            [*QUARANTINE_COLUMNS, "missing_key"], lambda: F.col("status") == "ok")
     return start(msgs, handler, checkpoint, trigger)
@@ -115,15 +112,14 @@ AVRO_CLICK_COLUMNS = [*M.MESSAGE_KEY, "schema_id", "email", "timestamp", "uri",
 
 
 def consume_avro_clicks(stream: DataFrame, registry: Callable[[], DataFrame], sink: str, checkpoint: str,
-                        reader_id: int = 2, topic: str = "clicks.avro", trigger: dict | None = None,
-                        dedupe_horizon: str | None = None) -> StreamingQuery:
+                        reader_id: int = 2, topic: str = "clicks.avro", trigger: dict | None = None) -> StreamingQuery:
     """Decoded Avro clicks to ``sink/accepted``; bad frames, unknown schema ids and
     undecodable data to ``sink/quarantine`` with the reason in ``error``.
 
     ``registry`` reads the schema registry. It is called for every batch, so
     schemas registered while the stream runs are picked up.
     """
-    msgs = dedupe_stream(M.of_topic(stream, topic), dedupe_horizon)
+    msgs = dedupe_stream(M.of_topic(stream, topic))
 
     def classify(batch: DataFrame) -> DataFrame:
         return (decode_records(batch.withColumn("message_time", F.col("timestamp")), registry(), reader_id))
@@ -144,9 +140,9 @@ def classify_purchases(batch: DataFrame) -> DataFrame:
 
 
 def consume_purchases(stream: DataFrame, sink: str, checkpoint: str, topic: str = "purchases",
-                      trigger: dict | None = None, dedupe_horizon: str | None = None) -> StreamingQuery:
+                      trigger: dict | None = None) -> StreamingQuery:
     """Valid purchases to ``sink/accepted``; the rest, with a reason, to ``sink/quarantine``."""
-    msgs = dedupe_stream(M.of_topic(stream, topic), dedupe_horizon)
+    msgs = dedupe_stream(M.of_topic(stream, topic))
     handler = split_writer(sink, classify_purchases, PURCHASE_COLUMNS,
                            ["key", "value", *M.MESSAGE_KEY, "message_time", "reason"],
                            lambda: F.col("reason").isNull())
@@ -157,9 +153,9 @@ TEXT_COLUMNS = [*M.MESSAGE_KEY, "message_time", "status", "text"]
 
 
 def consume_text_messages(stream: DataFrame, sink: str, checkpoint: str, topic: str = "iterations",
-                          trigger: dict | None = None, dedupe_horizon: str | None = None) -> StreamingQuery:
+                          trigger: dict | None = None) -> StreamingQuery:
     """Text payloads decoded as UTF-8, each with ``status`` ok, empty or invalid_utf8."""
-    msgs = dedupe_stream(M.of_topic(stream, topic), dedupe_horizon)
+    msgs = dedupe_stream(M.of_topic(stream, topic))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = M.text_payload_status(batch.withColumn("message_time", F.col("timestamp")))
@@ -172,16 +168,19 @@ def consume_text_messages(stream: DataFrame, sink: str, checkpoint: str, topic:
 
 def consume_envelopes(stream: DataFrame, sink: str, checkpoint: str, topic: str | None = None,
                       columns: list[str] | None = None, trigger: dict | None = None,
-                      dedupe_horizon: str | None = None) -> StreamingQuery:
+                      repeats: bool = True) -> StreamingQuery:
     """Each new message once, with ``columns`` (all envelope columns by default).
 
+    ``repeats`` says whether the stream may deliver a message again. A topic log does not,
+    and then nothing has to be remembered.
+
     The building block of replaying, resuming and de-duplicating consumers:
     which messages a run sees is decided by its checkpoint - a fresh
     checkpoint starts from the earliest retained message, an existing one
     continues after the last processed message.
     """
     msgs = M.of_topic(stream, topic) if topic else stream
-    msgs = dedupe_stream(msgs, dedupe_horizon).select(*(columns or M.ENVELOPE_COLUMNS))
+    msgs = (dedupe_stream(msgs) if repeats else msgs).select(*(columns or M.ENVELOPE_COLUMNS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)
@@ -221,16 +220,19 @@ def label_chunks(batch: DataFrame, epoch_id: int, size: int = 10) -> DataFrame:
 
 def consume_in_batches(stream: DataFrame, sink: str, checkpoint: str, size: int = 10,
                        handler: BatchHandler | None = None, topic: str | None = None,
-                       trigger: dict | None = None, dedupe_horizon: str | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, repeats: bool = True) -> StreamingQuery:
     """Call ``handler`` with batches of at most ``size`` messages, each message once.
 
+    ``repeats`` is as in :func:`consume_envelopes`.
+
     ``handler(messages)`` runs on the executors and gets the messages of one
     ``batch_id``. When it has returned, ``(topic, partition, offset, batch_id)``
     of its messages is recorded in ``sink``. A micro-batch that is tried again
     forms the same batches under the same ids and replaces what it recorded, so
     a handler whose effects are keyed by ``batch_id`` takes effect once.
     """
-    msgs = dedupe_stream(M.of_topic(stream, topic) if topic else stream, dedupe_horizon)
+    msgs = M.of_topic(stream, topic) if topic else stream
+    msgs = dedupe_stream(msgs) if repeats else msgs
 
     def handled(messages: pd.DataFrame) -> pd.DataFrame:
         handler(messages)

@@ -25,6 +25,7 @@ from driftwood.operators.avro import encode_records
 from driftwood.operators.messages import of_topic, validate_purchases
 from driftwood.sources.streams import write_batch
 from driftwood.streaming.consumers import dedupe_stream, start
+from driftwood.streaming.deliveries import first_deliveries
 
 
 @dataclass
@@ -65,7 +66,7 @@ def publish(records: DataFrame, id_col: str, value: Column, topic: Topic, checkp
             key: Column | None = None, partition: Column | None = None,
             trigger: dict | None = None) -> StreamingQuery:
     """Send one message per distinct ``id_col`` of a record stream to ``topic``."""
-    messages = envelopes(records.dropDuplicates([id_col]), id_col, value, topic.name, key, partition)
+    messages = envelopes(first_deliveries(records, [], id_col), id_col, value, topic.name, key, partition)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_messages(batch, topic, batch_id)
@@ -79,7 +80,7 @@ def publish_quarantining(records: DataFrame, id_col: str, value: Column, reject:
                          trigger: dict | None = None) -> StreamingQuery:
     """Like :func:`publish`, but rows where ``reject`` is set go to ``quarantine``
     (with the reason) instead of the topic."""
-    distinct = (records.dropDuplicates([id_col])
+    distinct = (first_deliveries(records, [], id_col)
                 .withColumn("_value", value).withColumn("_reject", reject))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
