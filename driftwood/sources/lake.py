@@ -9,14 +9,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.paths import day_folder
 from driftwood.functions.paths import folder_date_text as folder_date_text_col
 from driftwood.operators import lake as L
+from driftwood.sources.objects import move_files
+
+
+# Folder under a lake's root with the files that do not count, see backfill_path_date().
+HIDDEN = "_hidden"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,19 +41,23 @@ def read_date_tree(spark: SparkSession, root: str, years: Sequence[str], months:
 
     Absent days add nothing. Columns that exist only on some days are merged
     (NULL elsewhere); conflicting types fail before anything is written.
-    The source file is kept in ``_file`` (from ``_metadata.file_path``).
+    The source file is kept in ``_file`` (from ``_metadata.file_path``). Files that
+    a backfill has hidden are passed over.
     Returns None when no chosen day exists.
     """
-    glob = day_glob(root, years, months, days)
-    p, fs = _fs(spark, glob)
-    matched = fs.globStatus(p)
-    if matched is None or len(matched) == 0:
-        return None
     reader = spark.read.option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(glob)
-    return df.withColumn("_file", F.col("_metadata.file_path"))
+    try:
+        df = reader.parquet(day_glob(root, years, months, days)).withColumn("_file", F.col("_metadata.file_path"))
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    hidden = read_state(spark, f"{root.rstrip('/')}/{HIDDEN}")
+    if hidden is None or hidden.isEmpty():
+        return df
+    return df.join(hidden, _in_lake(F.col("_file")) == F.col("file"), "left_anti")
 
 
 # ------------------------------------------------------------ current-state table
@@ -132,100 +141,31 @@ def read_latest(spark: SparkSession, state: str) -> DataFrame:
 DAY_KEY = "backfill_day"
 
 
-DAYS_AT_ONCE = 16
-
-
 class BackfillCountMismatch(RuntimeError):
     pass
 
 
-def _move_all(spark: SparkSession, src: str, dst: str, only_parquet: bool) -> int:
-    """Move the files directly inside ``src`` into ``dst``; returns how many moved.
-
-    With ``only_parquet``, just those that Spark reads: no other kind, and none
-    whose name starts with ``_`` or ``.``.
-    """
-    jvm = spark.sparkContext._jvm
-    s, fs = _fs(spark, src)
-    if not fs.exists(s):
-        return 0
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(d)
-    moved = 0
-    for st in fs.listStatus(s):
-        name = st.getPath().getName()
-        if st.isDirectory() or (only_parquet and (name[0] in "_." or not name.endswith(".parquet"))):
-            continue
-        if not fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(d, name)):
-            raise OSError(f"could not move {st.getPath()} to {d}")
-        moved += 1
-    return moved
-
-
-def _has_parquet(spark: SparkSession, folder: str) -> bool:
-    p, fs = _fs(spark, folder)
-    return fs.exists(p) and any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(p))
-
+def _in_lake(path: Column) -> Column:
+    """``yyyy/MM/dd/<file>``, by which a file is known however its root is written."""
+    return F.substring_index(path, "/", -4)
 
-def _mark(spark: SparkSession, path: str) -> None:
-    p, fs = _fs(spark, path)
-    fs.create(p, True).close()
 
+def _hide(spark: SparkSession, root: str, files: DataFrame) -> None:
+    """From now on, and in one step, readers pass over ``files`` (``file``, as of :func:`_in_lake`) and no others."""
+    write_state(spark, f"{root}/{HIDDEN}", files.select("file"))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
 
+def _set_apart_hidden(spark: SparkSession, root: str, backup: str) -> None:
+    """Move hidden files out of the lake.
 
-def _swap_day(spark: SparkSession, root: str, run: str, day: str) -> None:
-    """Replace the Parquet files of one day folder with its staged files.
-
-    Journal: ``run/journal/<day>.swapping`` is written once the originals
-    are in ``run/backup/<day>``, ``.done`` once the new files are in place.
+    These are the new files of a run that stopped before its switch, or the old ones of
+    a run that stopped after it. Either way the lake then holds each row once.
     """
-    journal = f"{run}/journal/{day.replace('/', '_')}"
-    target = f"{root}/{day}"
-    _move_all(spark, target, f"{run}/backup/{day}", only_parquet=True)
-    _mark(spark, f"{journal}.swapping")
-    _move_all(spark, f"{run}/ready/{day}", target, only_parquet=True)
-    _mark(spark, f"{journal}.done")
-
-
-def _recover(spark: SparkSession, root: str, staging: str) -> None:
-    """Finish or undo day swaps of earlier runs that stopped halfway.
-
-    A day whose originals were fully moved to the backup (``.swapping``
-    written) is finished by moving the staged files in. A day whose move to
-    the backup was interrupted is undone by moving the backed-up originals
-    back.
-    """
-    p, fs = _fs(spark, staging)
-    if not fs.exists(p):
-        return
-    for st in fs.listStatus(p):
-        run = f"{staging}/{st.getPath().getName()}"
-        if not st.isDirectory() or not _exists(spark, f"{run}/backup"):
-            continue
-        for day in _leaf_days(spark, f"{run}/backup"):
-            journal = f"{run}/journal/{day.replace('/', '_')}"
-            if _exists(spark, f"{journal}.done"):
-                continue
-            if _exists(spark, f"{journal}.swapping"):
-                _move_all(spark, f"{run}/ready/{day}", f"{root}/{day}", only_parquet=True)
-                _mark(spark, f"{journal}.done")
-            else:
-                _move_all(spark, f"{run}/backup/{day}", f"{root}/{day}", only_parquet=True)
-
-
-def _leaf_days(spark: SparkSession, base: str) -> list[str]:
-    _, fs = _fs(spark, base)
-    jvm = spark.sparkContext._jvm
-    out = []
-    for y in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base)):
-        for m in fs.listStatus(y.getPath()):
-            for d in fs.listStatus(m.getPath()):
-                out.append(f"{y.getPath().getName()}/{m.getPath().getName()}/{d.getPath().getName()}")
-    return out
+    hidden = read_state(spark, f"{root}/{HIDDEN}")
+    if hidden is not None and not hidden.isEmpty():
+        move_files(hidden.select(F.concat(F.lit(f"{root}/"), "file").alias("source"),
+                                 F.concat(F.lit(f"{backup}/"), "file").alias("target")))
+        _hide(spark, root, hidden.limit(0))
 
 
 def backfill_path_date(spark: SparkSession, root: str, years: Sequence[str], months: Sequence[str],
@@ -236,43 +176,52 @@ def backfill_path_date(spark: SparkSession, root: str, years: Sequence[str], mon
     older days becomes NULL there); one projection replaces ``name``; one
     write stages every day at once, partitioned by day. Row counts per day
     of the source and of the staged files are compared before anything is
-    replaced, and the job stops on a mismatch. Then, per day, the original
-    Parquet files move to ``staging/<run>/backup/<day>`` and the staged files
-    move in; other files in the day folder stay where they are. Backups are kept
-    for the operator to remove. A rerun first finishes or undoes a day that
-    was left half-replaced; running the job twice gives the same data.
+    replaced, and the job stops on a mismatch.
+
+    Then tasks move the new files into the day folders, hidden from
+    :func:`read_date_tree`. One switch shows them and hides the files that were
+    read, and tasks move these to ``staging/<run>/backup``, for the operator to
+    remove. A stop at any point leaves each row visible once, and the next run
+    tidies up. Files of other kinds, and files that arrive meanwhile, stay where
+    they are. Running the job twice gives the same data.
 
     Returns the report: one row per candidate day, ``present``, ``missing``
     or ``invalid_date``, with the rows rewritten.
     """
-    root = root.rstrip("/")
-    _recover(spark, root, staging)
+    root, run = root.rstrip("/"), f"{staging}/run-{uuid.uuid4().hex[:8]}"
+    _set_apart_hidden(spark, root, f"{run}/earlier")
     grid = L.date_grid(spark, years, months, days)
     source = read_date_tree(spark, root, years, months, days)
     if source is None:
         return L.partition_coverage(spark.createDataFrame([], "file_path string"), grid)
-    run = f"{staging}/run-{uuid.uuid4().hex[:8]}"
+    day = F.regexp_replace(day_folder(F.col("_file")), "/", "_")
+    source.groupBy(_in_lake(F.col("_file")).alias("file"), day.alias("day")).agg(
+        F.count("*").alias("n_rows")).write.parquet(f"{run}/old")
+    old = spark.read.parquet(f"{run}/old")
+
     data_cols = [c for c in source.columns if c not in ("_file", name)]
-    day = day_folder(F.col("_file"))
-    dated = source.select(*data_cols, folder_date_text_col("_file").alias(name),
-                          F.regexp_replace(day, "/", "_").alias(DAY_KEY))
     # Rows of a day are brought together, so that it gets few files; a large day is split.
-    dated.hint("rebalance", DAY_KEY).write.partitionBy(DAY_KEY).parquet(f"{run}/new")
-    expected = {r[DAY_KEY]: r["n"] for r in dated.groupBy(DAY_KEY).agg(F.count("*").alias("n")).collect()}
-    staged = spark.read.parquet(f"{run}/new")
-    written = {r[DAY_KEY]: r["n"] for r in staged.groupBy(DAY_KEY).agg(F.count("*").alias("n")).collect()}
-    if expected != written:
-        raise BackfillCountMismatch(f"staged row counts differ from the source: {expected} vs {written}")
-
-    def replace_day(key: str) -> None:
-        folder = key.replace("_", "/")
-        _move_all(spark, f"{run}/new/{DAY_KEY}={key}", f"{run}/ready/{folder}", only_parquet=True)
-        _swap_day(spark, root, run, folder)
-
-    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:  # renames wait for the file system, not for this process
-        list(pool.map(replace_day, sorted(expected)))
-    counts = spark.createDataFrame([(k.replace("_", "/"), v) for k, v in expected.items()],
-                                   "path string, n_rows bigint")
+    (source.select(*data_cols, folder_date_text_col("_file").alias(name), day.alias(DAY_KEY))
+     .hint("rebalance", DAY_KEY).write.partitionBy(DAY_KEY).parquet(f"{run}/new"))
+    path = F.col("_metadata.file_path")
+    staged = spark.read.parquet(f"{run}/new").groupBy(path.alias("source"), F.col(DAY_KEY).cast("string").alias("day")).agg(
+        F.count("*").alias("n_rows"))
+    target = F.concat(F.translate("day", "_", "/"), F.lit(f"/{run.rpartition('/')[2]}-"), F.substring_index("source", "/", -1))
+    staged.withColumn("file", target).write.parquet(f"{run}/moves")
+    moves = spark.read.parquet(f"{run}/moves")
+
+    def rows_of(files: DataFrame, count: str) -> DataFrame:
+        return files.groupBy("day").agg(F.sum("n_rows").alias(count))
+
+    different = rows_of(old, "n_read").join(rows_of(moves, "n_staged"), "day", "full").where("NOT n_read <=> n_staged")
+    if not different.isEmpty():
+        raise BackfillCountMismatch(f"staged row counts differ from the source, for example {different.first()}")
+
+    _hide(spark, root, moves)
+    move_files(moves.select("source", F.concat(F.lit(f"{root}/"), "file").alias("target")))
+    _hide(spark, root, old)
+    _set_apart_hidden(spark, root, f"{run}/backup")
+    counts = rows_of(old, "n_rows").select(F.translate("day", "_", "/").alias("path"), "n_rows")
     status = (F.when(~F.col("valid"), "invalid_date")
               .when(F.coalesce("n_rows", F.lit(0)) > 0, "present").otherwise("missing"))
     return (grid.join(counts, "path", "left")

@@ -115,3 +115,23 @@ def delete_objects(spark: SparkSession, manifest_path: str, root: str, audit_pat
 
     manifest.mapInArrow(run, AUDIT_SCHEMA).write.mode("errorifexists").parquet(audit_path)
     return spark.read.parquet(audit_path)
+
+
+def _move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from pyarrow import fs
+    for b in batches:
+        for source, target in zip(b.column("source").to_pylist(), b.column("target").to_pylist(), strict=True):
+            filesystem, old = fs.FileSystem.from_uri(source)
+            new = fs.FileSystem.from_uri(target)[1]
+            # An earlier attempt may have moved it, or never have put it there.
+            if filesystem.get_file_info(old).type == fs.FileType.File:
+                filesystem.create_dir(new.rpartition("/")[0], recursive=True)
+                filesystem.move(old, new)
+        yield b
+
+
+def move_files(files: DataFrame) -> None:
+    """Move each ``source`` to its ``target``, in many tasks; files that are not there (any more) are passed over."""
+    files = files.select("source", "target")
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    files.repartition(tasks, "source").mapInArrow(_move, files.schema).write.format("noop").mode("overwrite").save()
