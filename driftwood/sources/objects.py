@@ -1,10 +1,9 @@
 """Listing and deleting objects of a bucket (or any file system pyarrow can open).
 
-Listing fans out over the first level of folders under the prefix: the
-driver lists one level, and executors list each sub-tree in parallel with
-``pyarrow.fs`` inside ``mapInArrow``. Unlike Spark's ``binaryFile`` source
-this lists every object, empty ones and names starting with ``_`` or ``.``
-included.
+Listing goes down level by level: tasks list folders with ``pyarrow.fs``, and the
+folders they find are dealt out again for the next round, so a deep or lopsided
+tree keeps all tasks busy. Unlike Spark's ``binaryFile`` source this lists every
+object, empty ones and names starting with ``_`` or ``.`` included.
 
 Deleting runs on executors over a saved manifest. A delete of an object
 that is already gone counts as done, so a retried task or a rerun is
@@ -15,17 +14,22 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.sources.work_tables import written
+
 # Executors run the listing and deleting functions below; ship this module
 # with them so that they need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING_SCHEMA = "key string, size bigint, modified_at timestamp"
+# Entries of one folder that a task passes on at once.
+ENTRIES_AT_ONCE = 10_000
 AUDIT_SCHEMA = "key string, size bigint, status string"
 
 
@@ -35,45 +39,53 @@ def _fs(root: str):
     return filesystem, base.rstrip("/")
 
 
-def _list_tree(root: str, starts: list[str]) -> Iterator[pa.RecordBatch]:
+def _list_folders(root: str, prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each ``folder``; folders themselves come with an empty size."""
     from pyarrow import fs
     filesystem, base = _fs(root)
-    keys, sizes, times = [], [], []
-    for start in starts:
-        path = f"{base}/{start}" if start else base
-        info = filesystem.get_file_info(path)
-        infos = [info] if info.type == fs.FileType.File else filesystem.get_file_info(
-            fs.FileSelector(path, recursive=True, allow_not_found=True))
-        for i in infos:
-            if i.type == fs.FileType.File:
-                keys.append(i.path[len(base) + 1:])
-                sizes.append(i.size)
-                times.append(i.mtime)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.string()), pa.array(sizes, pa.int64()), pa.array(times, pa.timestamp("us", "UTC"))],
-        names=["key", "size", "modified_at"])
+    for b in batches:
+        for folder in b.column("folder").to_pylist():
+            infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True))
+            for first in range(0, len(infos), ENTRIES_AT_ONCE):
+                entries = [(i.path[len(base) + 1:], i) for i in infos[first:first + ENTRIES_AT_ONCE]]
+                # A folder counts if objects below it can have the prefix.
+                entries = [(key, i) for key, i in entries if key.startswith(prefix)
+                           or (i.type == fs.FileType.Directory and prefix.startswith(f"{key}/"))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key for key, _ in entries], pa.string()),
+                     pa.array([i.size if i.type == fs.FileType.File else None for _, i in entries], pa.int64()),
+                     pa.array([i.mtime for _, i in entries], pa.timestamp("us", "UTC"))],
+                    names=["key", "size", "modified_at"])
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Every object under ``root`` whose key starts with ``prefix`` (plain text).
 
-    The prefix is text, not a folder: ``logs`` also lists ``logs2/...``.
+    The prefix is text, not a folder: ``logs`` also lists ``logs2/...``. A store
+    gives the entries of one folder in order only, so one task reads them; they are
+    stored in pieces, which later steps share out.
     """
+    found, folders = [], spark.createDataFrame([(prefix.rpartition("/")[0],)], "folder string")
+    while True:
+        tasks = folders.repartition(4 * spark.sparkContext.defaultParallelism, "folder")
+        entries = written(tasks.mapInArrow(lambda batches: _list_folders(root, prefix, batches), LISTING_SCHEMA), "listing")
+        found.append(entries.where("size IS NOT NULL"))
+        folders = entries.where("size IS NULL").select(F.col("key").alias("folder"))
+        if folders.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+
+
+def _delete_one(filesystem, path: str) -> None:
+    """Delete an object. One that is gone is fine; a folder marker goes with its folder, once that is empty."""
     from pyarrow import fs
-    filesystem, base = _fs(root)
-    folder, _, _ = prefix.rpartition("/")
-    start = f"{base}/{folder}" if folder else base
-    entries = filesystem.get_file_info(fs.FileSelector(start, recursive=False, allow_not_found=True))
-    starts = [e.path[len(base) + 1:] for e in entries if e.path[len(base) + 1:].startswith(prefix)]
-    tasks = spark.createDataFrame([(s,) for s in starts], "start string")
-    tasks = tasks.repartition(max(1, len(starts)), "start") if starts else tasks
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield from _list_tree(root, b.column("start").to_pylist())
-
-    listing = tasks.mapInArrow(run, LISTING_SCHEMA)
-    return listing.where(F.col("key").startswith(prefix))
+    if not path.endswith("/"):
+        try:
+            filesystem.delete_file(path)
+        except FileNotFoundError:
+            pass
+    elif (filesystem.get_file_info(path.rstrip("/")).type == fs.FileType.Directory
+          and not filesystem.get_file_info(fs.FileSelector(path.rstrip("/")))):
+        filesystem.delete_dir(path.rstrip("/"))
 
 
 def _delete(root: str, dry_run: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +100,7 @@ def _delete(root: str, dry_run: bool, batches: Iterator[pa.RecordBatch]) -> Iter
             elif dry_run:
                 status.append("would_delete")
             else:
-                try:
-                    filesystem.delete_file(f"{base}/{key}")
-                except FileNotFoundError:
-                    pass
+                _delete_one(filesystem, f"{base}/{key}")
                 status.append("deleted")
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys, pa.string()), pa.array(sizes, pa.int64()), pa.array(status, pa.string())],
