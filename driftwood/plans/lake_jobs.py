@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from driftwood.operators import extract_files
 from driftwood.operators import lake as L
 from driftwood.session import new_work_dir
-from driftwood.sources.lake import apply_history, apply_latest, read_latest
+from driftwood.sources.record_state import apply_history, apply_latest, read_latest
 from driftwood.sources.tables import read_table
 
 LAKE_COLUMNS = ["record_id", "file_path", "account_code", "status", "amount_cents", "updated_at",

@@ -1,10 +1,10 @@
 """Document collections stored as catalog tables of ``(doc_id, doc VARIANT)``.
 
-All collections share one Parquet folder partitioned by collection; each
-collection is registered as its own catalog table over its partition.
-Loading is an upsert by ``doc_id`` that writes a new version of the folder, so
-tables of earlier loads stay as they were, a load that stops halfway changes
-nothing, and loading the same export again gives the same documents.
+All collections share one store (see :mod:`driftwood.sources.keyed_state`), and
+each is registered as its own catalog table over its parts. Loading is an upsert
+by ``doc_id`` that rewrites only the parts of changed documents. Tables of earlier
+loads stay as they were, a load that stops halfway changes nothing, and loading
+the same export again gives the same documents.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from driftwood.operators.documents import parse_documents
 from driftwood.session import new_name
+from driftwood.sources.keyed_state import PART, merge_keyed, part_folders
 from driftwood.sources.lake import read_state, write_state
-from driftwood.sources.streams import path_exists
 
 DOCUMENT_SCHEMA = "doc_id string, doc variant"
 
@@ -27,6 +27,10 @@ def _table_name(database: str, collection: str) -> str:
     return f"{database}.{re.sub(r'[^A-Za-z0-9_]', '_', collection)}"
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def load_collections(spark: SparkSession, lines: DataFrame, root: str,
                      collections: Sequence[str]) -> dict[str, str]:
     """Load exported document lines into ``root`` and register one table per collection.
@@ -44,27 +48,32 @@ def load_collections(spark: SparkSession, lines: DataFrame, root: str,
 
     documents = (parsed.where(F.col("reason").isNull())
                  .dropDuplicates(["collection", "doc_id"]).select("doc_id", "doc", "collection"))
-    stored = read_state(spark, f"{root}/documents")
-    if stored is not None:
-        kept = stored.join(documents.select("collection", "doc_id"), ["collection", "doc_id"], "left_anti")
-        documents = documents.unionByName(kept)
-    location = write_state(spark, f"{root}/documents", documents, ["collection"])
+    merge_keyed(spark, f"{root}/documents", documents, "doc_id", _replaced, apart="collection")
 
     database = new_name("collections")
     spark.sql(f"CREATE DATABASE {database}")
-    found = [r.collection for r in spark.read.parquet(location).select(F.col("collection").cast("string")).distinct().collect()]
-    escaped = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    folders: dict[str, list] = {name: [] for name in collections}
+    for row in (part_folders(spark, f"{root}/documents") or spark.createDataFrame([], "in_collection string")).collect():
+        folders.setdefault(row.in_collection, []).append(row)
     tables = {}
-    for name in [*collections, *sorted(set(found) - set(collections))]:
-        folder = f"{location}/collection={escaped(name)}"
-        if not path_exists(spark, folder):
-            spark.createDataFrame([], DOCUMENT_SCHEMA).write.parquet(folder)
+    for name, parts in folders.items():
         tables[name] = _table_name(database, name)
-        spark.catalog.createTable(tables[name], path=folder, source="parquet", description=name,
-                                  schema=spark.read.parquet(folder).schema)
+        spark.sql(f"CREATE TABLE {tables[name]} ({DOCUMENT_SCHEMA}, {PART} int) USING parquet PARTITIONED BY ({PART}) "
+                  f"LOCATION {_quoted(f'{root}/tables/{tables[name]}')} COMMENT {_quoted(name)}")
+        if parts:
+            places = " ".join(f"PARTITION ({PART} = {p[PART]}) LOCATION {_quoted(p.folder)}" for p in parts)
+            spark.sql(f"ALTER TABLE {tables[name]} ADD {places}")
     return tables
 
 
+def _replaced(stored: DataFrame | None, documents: DataFrame) -> DataFrame:
+    """The stored documents, but for those that come again."""
+    if stored is None:
+        return documents
+    kept = stored.join(documents.select("collection", "doc_id"), ["collection", "doc_id"], "left_anti")
+    return documents.unionByName(kept)
+
+
 def list_collections(spark: SparkSession, database: str) -> dict[str, str]:
     """The collections stored in a database, with their tables."""
     return {t.description: f"{database}.{t.name}" for t in spark.catalog.listTables(database) if t.description}

@@ -98,42 +98,6 @@ def write_state(spark: SparkSession, state: str, rows: DataFrame, partition_by:
     return folder
 
 
-def apply_latest(spark: SparkSession, state: str, rows: DataFrame, path_col: str = "file_path") -> int:
-    """Merge extract rows into the current-state table at ``state``; returns the new version.
-
-    Rows without a valid folder date are ignored. Applying the same rows again,
-    or days in any order, yields the same table.
-    """
-    dated = (L.with_path_date(rows, path_col).where(F.col("extracted_at").isNotNull())
-             .withColumn("days", F.array("extracted_at")))
-    current = read_state(spark, state)
-    cols = ["record_id", "extracted_at", "days", *L.RECORD_VALUE_COLUMNS]
-    merged_input = dated.select(*cols)
-    if current is not None:
-        merged_input = merged_input.unionByName(current.select(*cols))
-    merged = L.latest_records(merged_input)
-    return int(write_state(spark, state, merged).rpartition(VERSION_PREFIX)[2])
-
-
-def apply_history(spark: SparkSession, state: str, rows: DataFrame) -> DataFrame:
-    """Merge extract rows into the history table under ``state``; returns its new version.
-
-    The status of each record and day is kept beside the history, so days can be
-    applied in any order, and applying one again changes nothing.
-    """
-    statuses = L.daily_statuses(rows)
-    known = read_state(spark, f"{state}/days")
-    days = write_state(spark, f"{state}/days", L.latest_of_day(statuses if known is None else statuses.unionByName(known)))
-    return spark.read.parquet(write_state(spark, f"{state}/history", L.status_periods(spark.read.parquet(days))))
-
-
-def read_latest(spark: SparkSession, state: str) -> DataFrame:
-    """The current-state table with ``n_days``, the number of folder dates holding each record."""
-    df = read_state(spark, state)
-    return df.select("record_id", "extracted_at", F.size("days").cast("bigint").alias("n_days"),
-                     *L.RECORD_VALUE_COLUMNS)
-
-
 # ------------------------------------------------------------ backfill
 
 # Partition column of the staged rewrite (folder names starting with "_"

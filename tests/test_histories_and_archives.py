@@ -16,7 +16,7 @@ from driftwood.operators.messages import click_sessions
 from driftwood.operators.sequence import exact_percentiles
 from driftwood.plans import document_jobs, lake_jobs, message_reports, stream_jobs
 from driftwood.sources.collections import load_collections, read_collections
-from driftwood.sources.lake import apply_history
+from driftwood.sources.record_state import apply_history
 from driftwood.sources.streams import run_available, stream_parquet
 from driftwood.streaming.archive import archive_by_day, read_archive
 

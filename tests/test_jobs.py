@@ -13,6 +13,7 @@ from driftwood.operators.tables import profile_columns
 from driftwood.plans import message_reports, table_jobs
 from driftwood.session import new_name
 from driftwood.sources.collections import load_collections, read_collections
+from driftwood.sources.keyed_state import PARTS, part_folders, read_keyed
 from driftwood.sources.lake import read_state
 from driftwood.sources.streams import read_sink, run_available, stream_parquet
 from driftwood.streaming.consumers import consume_in_batches
@@ -96,6 +97,20 @@ def test_loading_again_replaces_changed_documents(spark, scratch):
     assert [r.doc_id for r in read_state(spark, f"{scratch}/store/quarantine").collect()] == ["3"]
 
 
+def test_one_changed_document_rewrites_one_part(spark, scratch):
+    # These documents are made up for the test.
+    def load(lines):
+        tables = load_collections(spark, spark.createDataFrame(lines, "collection string, doc_id string, body string"), f"{scratch}/store", [])
+        assert read_collections(spark, tables).count() == 80
+        return {tuple(r) for r in part_folders(spark, f"{scratch}/store/documents").collect()}
+
+    first = load([(name, str(i), "{}") for name in ("it's a \\ name", "b") for i in range(40)])
+    second = load([("b", "7", '{"new":true}')])
+    assert len(first) == len(second) == 2 * PARTS and len(first - second) == 1
+    stored = read_keyed(spark, f"{scratch}/store/documents")
+    assert stored.count() == 80 and stored.where("to_json(doc) <> '{}'").count() == 1
+
+
 def test_lag_over_several_ranges_of_offsets(spark):
     offsets = [0, 5, 6, OFFSETS_PER_RANGE + 1, 3 * OFFSETS_PER_RANGE]
     messages = spark.createDataFrame([("t", 0, o) for o in offsets * 2], "topic string, partition int, offset long")
