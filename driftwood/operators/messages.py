@@ -139,18 +139,6 @@ def route_partitions(df: DataFrame, by: str, n: int, out: str = "partition") ->
     return df.withColumn(out, F.pmod(digits, F.lit(n)).cast("int"))
 
 
-def expire_messages(df: DataFrame, as_of: dt.datetime, retention: dt.timedelta) -> DataFrame:
-    """Keep messages whose timestamp is at or after ``as_of - retention``.
-
-    A plain filter on ``timestamp``, so it reaches the Parquet scan as a
-    pushed predicate and row groups entirely before the cutoff are skipped.
-    """
-    cutoff = as_of - retention
-    if cutoff.tzinfo is None:
-        cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
-    return df.where(F.col("timestamp") >= F.lit(cutoff))
-
-
 # ------------------------------------------------------------ partition reports
 
 def partition_stats(df: DataFrame) -> DataFrame:

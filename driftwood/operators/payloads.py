@@ -7,23 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.operators.sequence import number_rows
+from driftwood.operators.sequence import number_values
 
 ATTRIBUTE_MAP_TYPE = "map<string,struct<element:string,content:string>>"
 
 
-def sequence_numbers(df: DataFrame, key: str, out: str = "n") -> DataFrame:
-    """Number the distinct values of an integral ``key`` from 0 in ascending order.
-
-    A single global ordering without a single-task sort: keys are cut into
-    buckets of consecutive values, numbered inside each bucket, and each
-    bucket's first number comes from a prefix sum over one summary row per
-    bucket (see :mod:`driftwood.operators.sequence`). Deterministic, so a
-    retried task numbers exactly as the first attempt did.
-    """
-    return number_rows(df.select(key), [], key, out=out, start=0, distinct=True)
-
-
 def format_text(template: str, n: Column) -> Column:
     """UTF-8 bytes of ``template`` with ``{n}`` replaced by the decimal number."""
     head, _, tail = template.partition("{n}")
@@ -31,8 +19,8 @@ def format_text(template: str, n: Column) -> Column:
 
 
 def format_text_messages(df: DataFrame, key: str, template: str) -> DataFrame:
-    """One payload per distinct ``key``: ``template`` filled with the key's sequence number."""
-    numbered = sequence_numbers(df, key)
+    """One payload per distinct ``key``: ``template`` filled with the key's sequence number, from 0 in ascending order."""
+    numbered = number_values(df, key, "n")
     return numbered.select(key, "n", format_text(template, F.col("n")).alias("value"))
 
 
@@ -53,11 +41,13 @@ def nest_attributes(attrs: DataFrame, key: str = "click_id", map_key: str = "pag
 
     The last row of each ``(key, map_key)`` is found first, so only what goes
     into a map is ever gathered. Repeated identical rows change nothing; NULL
-    values stay NULL inside the struct.
+    values stay NULL inside the struct. Rows without a ``map_key`` add nothing, so
+    a ``key`` that has no others gets an empty map.
     """
-    last = (attrs.where(F.col(map_key).isNotNull()).groupBy(key, map_key)
+    last = (attrs.groupBy(key, map_key)
             .agg(F.max(F.struct(F.col(order).alias("o"), F.struct(*values).alias("v"))).alias("_last")))
-    entries = F.array_sort(F.collect_list(F.struct(F.col(map_key), F.col("_last.v"))))
+    named = F.when(F.col(map_key).isNotNull(), F.struct(F.col(map_key), F.col("_last.v")))
+    entries = F.array_sort(F.collect_list(named))
     return last.groupBy(key).agg(F.map_from_entries(entries).alias(out))
 
 

@@ -11,7 +11,7 @@ message column NULL) or a message. ``poll_id`` orders the polls of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions.timeutil import seconds_between, whole_seconds_between
@@ -48,6 +48,21 @@ def running_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("group_id").agg(F.count_if(is_received()).alias("n_messages"))
 
 
+def hourly_results(df: DataFrame) -> DataFrame:
+    """Messages, empty polls and errors per group and UTC hour of ``polled_at``."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("polled_at") / 3600) * 3600)
+    found = triage_messages(df)
+    return found.groupBy("group_id", hour.alias("hour")).agg(
+        *[F.count_if(F.col("status") == status).alias(name)
+          for status, name in (("ok", "n_messages"), ("empty", "n_empty"), ("error", "n_errors"))])
+
+
+def with_totals(hours: DataFrame) -> DataFrame:
+    """Add ``total_messages`` of a group up to each hour. A group has one row an hour, so its window stays small."""
+    so_far = Window.partitionBy("group_id").orderBy("hour")
+    return hours.withColumn("total_messages", F.sum("n_messages").over(so_far))
+
+
 def group_starts(df: DataFrame) -> DataFrame:
     """Per group, the ``polled_at`` of its first poll (least ``poll_id``)."""
     return df.groupBy("group_id").agg(F.min_by("polled_at", "poll_id").alias("start_at"))

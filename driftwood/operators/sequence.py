@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwood.sources.work_tables import written
+
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
 _BUCKET = "_seq_bucket"
@@ -67,6 +69,26 @@ def number_rows(df: DataFrame, group: Sequence[str], key: str, out: str = "posit
             .drop(_BUCKET, "_seq_rn", "_seq_base"))
 
 
+def number_values(df: DataFrame, key: str, out: str) -> DataFrame:
+    """Number the distinct values of ``key`` from 0 in ascending order, however sparse they are.
+
+    Values are sorted over tasks by sampled ranges, so each task has its share. A
+    value's number is its place in its range plus the sizes of the ranges before.
+    Nulls are left out.
+    """
+    # Copies of a value share a range, so that dropping them takes no other shuffle. The running
+    # number holds the range in its upper bits and the place in the lower 33.
+    placed = written(df.where(F.col(key).isNotNull()).select(key).repartitionByRange(key).dropDuplicates([key])
+                     .sortWithinPartitions(key).withColumn("_seq_at", F.monotonically_increasing_id()), "numbered-values")
+    in_range = F.shiftright("_seq_at", 33)
+    # One row per range.
+    ranges = placed.groupBy(in_range.alias("_seq_range")).agg(F.count("*").alias("_seq_n"))
+    before = Window.orderBy("_seq_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = ranges.select("_seq_range", F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_base"))
+    return (placed.join(F.broadcast(bases), in_range == F.col("_seq_range"))
+            .select(key, (F.col("_seq_base") + F.col("_seq_at").bitwiseAND((1 << 33) - 1)).alias(out)))
+
+
 def running_max_before(df: DataFrame, group: Sequence[str], key: str, value: str,
                        out: str, width: int = DEFAULT_BUCKET_WIDTH,
                        distinct: bool = False) -> DataFrame:

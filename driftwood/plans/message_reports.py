@@ -17,8 +17,8 @@ from driftwood.functions.timeutil import utc_date
 from driftwood.operators import messages as M
 from driftwood.operators import polls as P
 from driftwood.operators.avro import decode_records, resolve_schemas, schema_compatibility
-from driftwood.plans.table_jobs import create_table_as
 from driftwood.session import new_name, new_work_dir
+from driftwood.sources.message_table import create_message_table, expire_table
 from driftwood.sources.tables import read_table
 
 JSON_CLICKS = "clicks.json"
@@ -93,9 +93,11 @@ EXPIRE_RETENTION = dt.timedelta(days=7)
 
 def expire_messages(spark: SparkSession, tables_dir: str, as_of: dt.datetime = EXPIRE_AS_OF,
                     retention: dt.timedelta = EXPIRE_RETENTION) -> DataFrame:
-    """Write the message table anew without messages older than the retention period, and read it back."""
-    kept = M.expire_messages(_messages(spark, tables_dir), as_of, retention)
-    return create_table_as(M.distinct_messages(kept).select(*M.ENVELOPE_COLUMNS), new_name("messages"))
+    """The message dump as a table in day partitions, after messages older than the retention period were taken out."""
+    name, folder = new_name("messages"), new_work_dir(spark, "messages")
+    create_message_table(M.distinct_messages(_messages(spark, tables_dir)), name, folder)
+    expire_table(spark, name, as_of - retention, folder)
+    return spark.table(name).select(*M.ENVELOPE_COLUMNS)
 
 
 def partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

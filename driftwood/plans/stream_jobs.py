@@ -18,10 +18,12 @@ from driftwood.operators import messages as M
 from driftwood.operators.avro import encode_records, registry_schemas
 from driftwood.operators.payloads import ATTRIBUTE_MAP_TYPE, format_text_messages, nest_attributes
 from driftwood.session import new_work_dir
+from driftwood.sources.lake import read_state
 from driftwood.sources.streams import read_sink, run_available, stream_table, write_batch
 from driftwood.sources.tables import read_table
 from driftwood.sources.topic_log import append_messages, run_to_end, stream_topic
 from driftwood.streaming import consumers as C
+from driftwood.streaming import rates
 from driftwood.streaming.archive import archive_by_day, read_archive
 from driftwood.streaming.publish import Topic, convert_purchases, publish, publish_quarantining
 
@@ -130,9 +132,25 @@ def consume_in_batches(spark: SparkSession, tables_dir: str, topic: str = "click
 def running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages received per consumer group, counted by a streaming aggregation."""
     work = new_work_dir(spark, "running_counts")
-    run_available(C.running_counts(stream_table(spark, tables_dir, "poll_log"), f"{work}/sink",
-                                   f"{work}/checkpoint"))
-    return read_sink(spark, f"{work}/sink", "group_id string, n_messages bigint")
+    run_available(rates.running_counts(stream_table(spark, tables_dir, "poll_log"), f"{work}/sink", f"{work}/checkpoint"))
+    return read_state(spark, f"{work}/sink")
+
+
+def live_consumer_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, empty polls and errors of each consumer group by hour, with its messages so far."""
+    work = new_work_dir(spark, "consumer_rates")
+    run_available(rates.hourly_rates(stream_table(spark, tables_dir, "poll_log"), f"{work}/sink", f"{work}/checkpoint"))
+    return read_state(spark, f"{work}/sink")
+
+
+LIVE_CONSUMER_RATES_SQL = """
+WITH hours AS (
+  SELECT group_id, date_trunc('hour', polled_at) AS hour,
+         count(*) FILTER (error IS NULL AND value IS NOT NULL) AS n_messages,
+         count(*) FILTER (error IS NULL AND value IS NULL) AS n_empty, count(error) AS n_errors
+  FROM poll_log GROUP BY ALL)
+SELECT *, CAST(sum(n_messages) OVER (PARTITION BY group_id ORDER BY hour) AS BIGINT) AS total_messages FROM hours
+"""
 
 
 def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ names, so runs never collide.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.operators.tables import NewColumn, insert_columns, profile_columns, reconcile_counts
-from driftwood.session import new_name
+from driftwood.session import new_name, quoted
 from driftwood.sources.tables import read_table
 
 # The widening applied to the legacy table: typed defaults at fixed places.
@@ -65,20 +66,42 @@ def recover_migration(spark: SparkSession, name: str) -> bool:
     return swapped
 
 
+def _create_like(df: DataFrame, new: str, original: str) -> None:
+    """Store ``df`` as table ``new`` in the format of ``original``, with its partitioning, buckets, comment and properties."""
+    spark = df.sparkSession
+    about = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {original} AS JSON").first()[0])
+    # With the original's path, the copy would share its files.
+    options = {k: v for k, v in about.get("storage_properties", {}).items() if k.lower() != "path"}
+    writer = df.write.mode("errorifexists").format(about["provider"]).options(**options)
+    if about.get("partition_columns"):
+        writer = writer.partitionBy(*about["partition_columns"])
+    if about.get("bucket_columns"):
+        writer = writer.bucketBy(int(about["num_buckets"]), *about["bucket_columns"])
+        if about.get("sort_columns"):
+            writer = writer.sortBy(*about["sort_columns"])
+    writer.saveAsTable(new)
+    properties = dict(about.get("table_properties", {}))
+    if about.get("comment"):
+        properties["comment"] = about["comment"]
+    if properties:
+        pairs = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {new} SET TBLPROPERTIES ({pairs})")
+
+
 def migrate_table(spark: SparkSession, name: str, new_columns: Sequence[NewColumn]) -> DataFrame:
     """Widen table ``name`` with typed default columns and swap it in under the same name.
 
-    Steps: finish any earlier half-done swap, which ends the job if the widened
-    table is then in place; write the widened copy as a
-    new table; count both tables (one aggregate) and stop, dropping the
+    Steps: finish any earlier half-done swap, which ends the job if the table then
+    has all the new columns; write the widened copy as a new table that is stored
+    like the original; count both tables (one aggregate) and stop, dropping the
     copy, on a mismatch; move the original aside as a backup; rename the copy
-    to the original name; drop the backup.
+    to the original name; drop the backup. Partition columns come last, as in
+    every table.
     """
-    if recover_migration(spark, name):
+    if recover_migration(spark, name) and {c.name for c in new_columns} <= set(spark.table(name).columns):
         return spark.table(name)
     new, backup = f"{name}__new", f"{name}__backup"
-    original = spark.table(name)
-    create_table_as(insert_columns(original, new_columns), new)
+    _create_like(insert_columns(spark.table(name), new_columns), new, name)
     check = reconcile_counts(spark.table(name), spark.table(new)).first()
     if not check.matches:
         spark.sql(f"DROP TABLE {new}")

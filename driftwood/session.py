@@ -70,3 +70,8 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def new_name(label: str) -> str:
     """A fresh catalog table name for one run of a job."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def quoted(text: str) -> str:
+    """``text`` as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators.documents import parse_documents
-from driftwood.session import new_name
+from driftwood.session import new_name, quoted
 from driftwood.sources.keyed_state import PART, merge_keyed, part_folders
 from driftwood.sources.lake import read_state, write_state
 
@@ -27,10 +27,6 @@ def _table_name(database: str, collection: str) -> str:
     return f"{database}.{re.sub(r'[^A-Za-z0-9_]', '_', collection)}"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def load_collections(spark: SparkSession, lines: DataFrame, root: str,
                      collections: Sequence[str]) -> dict[str, str]:
     """Load exported document lines into ``root`` and register one table per collection.
@@ -59,9 +55,9 @@ def load_collections(spark: SparkSession, lines: DataFrame, root: str,
     for name, parts in folders.items():
         tables[name] = _table_name(database, name)
         spark.sql(f"CREATE TABLE {tables[name]} ({DOCUMENT_SCHEMA}, {PART} int) USING parquet PARTITIONED BY ({PART}) "
-                  f"LOCATION {_quoted(f'{root}/tables/{tables[name]}')} COMMENT {_quoted(name)}")
+                  f"LOCATION {quoted(f'{root}/tables/{tables[name]}')} COMMENT {quoted(name)}")
         if parts:
-            places = " ".join(f"PARTITION ({PART} = {p[PART]}) LOCATION {_quoted(p.folder)}" for p in parts)
+            places = " ".join(f"PARTITION ({PART} = {p[PART]}) LOCATION {quoted(p.folder)}" for p in parts)
             spark.sql(f"ALTER TABLE {tables[name]} ADD {places}")
     return tables
 

@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftwood.functions import json as J
 from driftwood.operators import messages as M
-from driftwood.operators import polls as P
 from driftwood.operators.avro import decode_records
 from driftwood.sources.streams import write_batch
 from driftwood.streaming.deliveries import first_deliveries
@@ -244,21 +243,3 @@ def consume_in_batches(stream: DataFrame, sink: str, checkpoint: str, size: int
         write_batch(batches.groupBy("batch_id").applyInPandas(handled, done.schema) if handler else done, sink, epoch_id)
 
     return start(msgs, handle, checkpoint, trigger)
-
-
-# ------------------------------------------------------------ live counts
-
-def running_counts(polls: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Received messages per consumer group, kept up to date as polls arrive.
-
-    The counts are streaming aggregation state; each micro-batch replaces
-    the sink with the complete table (one row per group).
-    """
-    counts = P.running_counts(polls)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()

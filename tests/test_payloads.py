@@ -1,7 +1,9 @@
 """Edge cases of payload checks, encodings and decodings, on small rows built here."""
 
 import json
+import random
 
+import pyarrow as pa
 import pyspark.sql.functions as F
 
 from driftwood.functions import avro as A
@@ -69,10 +71,71 @@ def test_avro_varints_and_empty_map(spark):
                                "click_id long, email string, timestamp string, uri string, number int, "
                                "attributes map<string,struct<element:string,content:string>>")
     rows = encode_records(df, ["email", "timestamp", "uri", "number", "attributes"], CLICK_SCHEMA, 1).collect()
-    for r in rows:
-        datum = bytes(r.payload)[5:]
-        assert A.decode_datum(datum, CLICK_SCHEMA, CLICK_SCHEMA) == {
-            "email": "é", "timestamp": "", "uri": "u", "number": r.click_id, "attributes": {}}
+    records, wrong = A.decode_data(pa.array([bytes(r.payload)[5:] for r in rows]), CLICK_SCHEMA, CLICK_SCHEMA)
+    assert not wrong.any() and records.to_pylist() == [
+        {"email": "é", "timestamp": "", "uri": "u", "number": r.click_id, "attributes": []} for r in rows]
+
+
+def plain_record(data):
+    """One click record, read byte by byte; None where the data are wrong."""
+    at = 0
+
+    def number():
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = data[at]
+            at, value, shift = at + 1, value | (byte & 127) << shift, shift + 7
+            if byte < 128:
+                if value >= 1 << 64:
+                    raise ValueError
+                return value >> 1 ^ -(value & 1)
+
+    def string():
+        nonlocal at
+        size = number()
+        if not 0 <= size <= len(data) - at:
+            raise ValueError
+        at += size
+        return data[at - size:at].decode()
+
+    try:
+        record = {"email": string(), "timestamp": string(), "uri": string(), "number": number(), "attributes": {}}
+        if not -(1 << 31) <= record["number"] < 1 << 31:
+            return None
+        while count := number():
+            if count < 0:
+                number()
+            for _ in range(abs(count)):
+                key = string()
+                record["attributes"][key] = {"element": string(), "content": string()}
+        return record if at == len(data) else None
+    except (IndexError, ValueError):
+        return None
+
+
+def test_avro_batches_decode_like_single_messages():
+    # The data are made up, and many are deliberately corrupted.
+    rng = random.Random(6)
+
+    def text():
+        return (lambda b: bytes([len(b) * 2]) + b)(rng.choice(["", "a", "é", "a longer text", "日本"]).encode())
+
+    def entries():
+        return b"".join(text() + text() + text() for _ in range(2))
+
+    data = []
+    for _ in range(3000):
+        block = rng.choice([b"", b"\x04" + entries(), b"\x03" + bytes([rng.randrange(128)]) + entries(), (b"\x04" + entries()) * 3])
+        datum = bytearray(text() + text() + text() + bytes([rng.randrange(128)]) + block + b"\0")
+        for _ in range(rng.choice([0, 0, 1, 3])):
+            datum[rng.randrange(len(datum))] = rng.randrange(256)
+        data.append(bytes(datum[:rng.randrange(len(datum))] if rng.random() < 0.1 else datum))
+    records, wrong = A.decode_data(pa.array(data + [b"", b"\xff" * 12]).slice(1), CLICK_SCHEMA, CLICK_SCHEMA)
+    want = [plain_record(d) for d in data[1:]] + [None, None]
+    got = [None if bad else {**r, "attributes": dict(r["attributes"])} for r, bad in zip(records.to_pylist(), wrong, strict=True)]
+    assert got == want
+    assert 500 < sum(w is None for w in want) < 2500
 
 
 def test_null_required_field_is_not_encoded(spark):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from driftwood.plans import lake_jobs, message_reports, object_jobs, payload_jobs, table_jobs
+from driftwood.plans import lake_jobs, message_reports, object_jobs, payload_jobs, stream_jobs, table_jobs
 from tests.oracle import assert_same
 
 CASES = [
@@ -33,6 +33,7 @@ CASES = [
     (table_jobs.reconcile_counts_job, table_jobs.RECONCILE_COUNTS_SQL),
     (payload_jobs.format_text_messages_job, payload_jobs.FORMAT_TEXT_MESSAGES_SQL),
     (payload_jobs.route_partitions_job, payload_jobs.ROUTE_PARTITIONS_SQL),
+    (stream_jobs.live_consumer_rates, stream_jobs.LIVE_CONSUMER_RATES_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from driftwood.operators.sequence import key_gaps, number_rows, running_max_before, running_sum_before
+from driftwood.operators.sequence import key_gaps, number_rows, number_values, running_max_before, running_sum_before
 
 
 def _frame(spark):
@@ -50,3 +50,15 @@ def test_key_gaps_matches_lead(spark):
                      F.lead("k").over(Window.partitionBy("g").orderBy("k")).alias("before_key"))
             .where(F.col("before_key") - F.col("after_key") > 1))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_sparse_values_are_numbered_over_many_ranges(spark):
+    rng = random.Random(8)
+    values = [rng.randrange(-(1 << 62), 1 << 62) for _ in range(500)] + [None]
+    df = spark.createDataFrame([(v,) for v in values * 2], "v long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = number_values(df, "v", "n").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(tuple(r) for r in got) == [(v, n) for n, v in enumerate(sorted(values[:-1]))]
