@@ -38,8 +38,19 @@ def create_table_as(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _find_partitions(spark: SparkSession, name: str) -> None:
+    """Point the partitions of a renamed table to its own folder.
+
+    The catalog may still have them under the former name, which another table takes
+    over: dropping this one would then delete that table's files.
+    """
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
+
 def _rename(spark: SparkSession, old: str, new: str) -> None:
     spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+    _find_partitions(spark, new)
 
 
 def recover_migration(spark: SparkSession, name: str) -> bool:
@@ -55,10 +66,14 @@ def recover_migration(spark: SparkSession, name: str) -> bool:
     # The original is moved aside only once the copy has passed its check.
     swapped = table_exists(spark, backup) and (table_exists(spark, name) or table_exists(spark, new))
     if not table_exists(spark, name):
+        if table_exists(spark, backup):
+            _find_partitions(spark, backup)
         if table_exists(spark, new):
             _rename(spark, new, name)
         elif table_exists(spark, backup):
             _rename(spark, backup, name)
+    if swapped:
+        _find_partitions(spark, name)
     if table_exists(spark, name) and table_exists(spark, backup):
         spark.sql(f"DROP TABLE {backup}")
     if table_exists(spark, name) and table_exists(spark, new):
