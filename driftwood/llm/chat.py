@@ -38,14 +38,20 @@ def perspectives(turns: DataFrame, narrators: tuple[str, ...] = NARRATORS,
     null role is an unnamed user and no participant, and a conversation with
     no participant gives no row. A row without a conversation or a turn number
     has no place in a dialogue, so it makes a part of its own, numbered by a
-    hash below 0.
+    hash below 0; without a conversation, only its own speaker sees it.
+
+    Chat marks in a text or a role lose their first bar (``<im_start|>``), so that no one
+    can speak for another.
     """
-    turns = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    def harmless(text: str) -> Column:
+        return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<$1|>")
+
+    turns = turns.select("conv_id", "turn", harmless("role").alias("role"), F.coalesce(harmless("text"), F.lit("")).alias("text"))
     alone = F.col("conv_id").isNull() | F.col("turn").isNull()
     part = F.when(alone, F.xxhash64("turn", "role", "text").bitwiseOR(F.lit(-1 << 63))).otherwise(
         F.floor(F.col("turn") / turns_per_part))
     speakers = (turns.where(F.col("role").isNotNull() & ~F.col("role").isin(*narrators))
-                .select(F.col("conv_id").alias("of_conv"), F.col("role").alias("speaker")).distinct())
+                .where("conv_id IS NOT NULL").select(F.col("conv_id").alias("of_conv"), F.col("role").alias("speaker")).distinct())
     parts = (turns.withColumn("part", part.cast("long")).groupBy("conv_id", "part")
              .agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("said")))
 
@@ -61,7 +67,11 @@ def perspectives(turns: DataFrame, narrators: tuple[str, ...] = NARRATORS,
             start.alias("start"), end.alias("end"))))).otherwise(done["mask"]).alias("mask"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
-    return (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of_conv"))).withColumn("pieces", pieces)
+    # A row without a conversation is seen by its own speaker only.
+    strays = (parts.where("conv_id IS NULL").withColumn("speaker", F.get("said", F.lit(0))["role"])
+              .where(speaker.isNotNull() & ~speaker.isin(*narrators)))
+    seen = parts.join(speakers, F.col("conv_id") == F.col("of_conv")).drop("of_conv").unionByName(strays)
+    return (seen.withColumn("pieces", pieces)
             .select("conv_id", "speaker", "part",
                     F.array_join(F.transform("pieces", lambda p: F.concat(p["header"], p["body"])), "").alias("text"),
                     F.aggregate("pieces", nothing, add, lambda done: done["mask"]).alias("mask")))
