@@ -123,6 +123,10 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray, left_size: np.ndar
     return (agree - chance) / (1 - chance)
 
 
+# Sets that no document stands for have numbers from here on, above any usual id.
+OWN_NUMBERS = 1 << 62
+
+
 def _sketched(docs: DataFrame, width: int) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh3_128_digest
@@ -281,31 +285,53 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: int = LE
     smallest and stays only where its text has no copy with an id.
     """
     documents = written(_sketched(docs, width), "sketches")
-    # Equal sets are one from here on: a text with very many copies costs no more than one.
-    sets = written(documents.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("content").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-sets")
+    filled = documents.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    several = written(filled.groupBy("doc_id").agg(F.min("content").alias("a"), F.max("content").alias("b"))
+                      .where("a < b").select("doc_id"), "ids-of-several-texts")
+    # Equal sets are one from here on: a text with very many copies costs no more than one. A set
+    # goes by its first document, or by a number of its own if that document has other texts too.
+    own_number = F.shiftrightunsigned(F.xxhash64("content"), 2) + F.lit(OWN_NUMBERS)
+    sets = filled.groupBy("content").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"),
+                                         F.first("sketch").alias("sketch"))
+    sets = written(sets.join(several, F.col("first") == F.col("doc_id"), "left").withColumn(
+        "id", F.when(F.col("doc_id").isNull(), F.col("first")).otherwise(own_number)).drop("doc_id"), "shingle-sets")
     members = written(_buckets(sets), "buckets")
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from xxhash import xxh3_128_digest
+
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.iloc[at:at + TEXTS_AT_ONCE]
-                yield pd.DataFrame({"id": rows["doc_id"], "shingles": [shingles(t, width).tobytes() for t in rows["text"]]})
+                found = [shingles(t, width).tobytes() for t in rows["text"]]
+                yield pd.DataFrame({"id": rows["doc_id"], "content": [xxh3_128_digest(s) for s in found], "shingles": found})
+
+    def computed(texts: DataFrame) -> DataFrame:
+        return texts.mapInPandas(compute, "id long, content binary, shingles binary")
 
+    texts = docs.select("doc_id", "text")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    full = written(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
-                   .mapInPandas(compute, "id long, shingles binary"), "full-sets")
+    numbered = sets.where(F.col("id") >= OWN_NUMBERS).select("content", F.col("id").alias("number"))
+    full = written(computed(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])).select("id", "shingles").unionByName(
+        computed(texts.join(several, "doc_id")).join(numbered, "content").select(F.col("number").alias("id"), "shingles")
+        .dropDuplicates(["id"])), "full-sets")
+
+    # Texts with the same id belong together.
+    shared = written(filled.join(several, "doc_id").join(sets.select("content", "id"), "content").select("doc_id", "id").distinct(), "shared-ids")
+    same = shared.join(shared.groupBy("doc_id").agg(F.min("id").alias("b")), "doc_id").select(F.col("id").alias("a"), "b")
 
     groups = None
     for turn in range(CENTRE_ROUNDS + 1):
         grouped = _grouped(members, groups)
         links = written(_central_links(grouped, sets, full, least, turn) if turn < CENTRE_ROUNDS else
                         _remaining_links(grouped, sets, full, least), "near-links")
-        if groups is not None:
-            links = links.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b")))
+        links = links.unionByName(same if groups is None else groups.select(F.col("id").alias("a"), F.col("component").alias("b")))
         groups = components(links)
 
-    owners = sets.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
+    owners = sets.join(groups, "id", "left").select("content", "id", "first", F.coalesce("component", "id").alias("component"))
+    # A set with a number of its own may belong to the smallest document of its group.
+    named = owners.where(F.col("id") >= OWN_NUMBERS).groupBy("component").agg(F.min("first").alias("least"))
+    owners = owners.drop("first").join(named, "component", "left").select("content", F.least("component", "least").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (documents.select("doc_id", "n_shingles", "content").join(written(owners, "set-groups"), "content", "left")
             .select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept")))
