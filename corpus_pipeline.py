@@ -51,7 +51,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, with an id if any has one."""
-    copies = deduplicate_afresh(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_copied")).distinct()
+    copies = deduplicate_afresh(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_copied"))
     left = docs.withColumn("_digest", text_digest(F.col("text"))).join(
         copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_copied")), "left_anti")
     same = Window.partitionBy("doc_id", "_digest").orderBy("text")
