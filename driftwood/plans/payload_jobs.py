@@ -63,9 +63,8 @@ def write_avro_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete click records written as Avro container files with schema 1, read back."""
     path = new_work_dir(spark, "avro_archive")
     records = encoded_clicks(spark, tables_dir).where(F.col("error").isNull()).select(*CLICK_RECORD)
-    schema = _click_schema(spark, tables_dir)
-    write_avro_files(records, path, schema)
-    return read_avro_files(spark, path, schema)
+    write_avro_files(records, path, _click_schema(spark, tables_dir))
+    return read_avro_files(spark, path)
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)
