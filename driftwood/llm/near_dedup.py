@@ -330,7 +330,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: int = LE
 
     owners = sets.join(groups, "id", "left").select("content", "id", "first", F.coalesce("component", "id").alias("component"))
     # A set with a number of its own may belong to the smallest document of its group.
-    named = owners.where(F.col("id") >= OWN_NUMBERS).groupBy("component").agg(F.min("first").alias("least"))
+    # There are few of them, which Spark knows once they are written, so the groups need not be shuffled.
+    named = written(owners.where(F.col("id") >= OWN_NUMBERS).groupBy("component").agg(F.min("first").alias("least")), "group-names")
     owners = owners.drop("first").join(named, "component", "left").select("content", F.least("component", "least").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (documents.select("doc_id", "n_shingles", "content").join(written(owners, "set-groups"), "content", "left")
