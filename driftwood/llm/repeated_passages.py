@@ -1,13 +1,13 @@
 """Removing passages that repeat anywhere in the corpus, byte for byte.
 
 Every byte position begins a suffix, and two positions repeat each other if the
-first ``PREFIX`` bytes of their suffixes are equal. As in suffix sorting by a
-difference cover, prefixes get names from triples of shorter names, and only a
-sample of positions is sorted across the cluster; the others are decided through
-the sampled position that they share.
+first ``PREFIX`` bytes of their suffixes are equal. Prefixes get names, hashes that
+are made from triples of shorter names, and equal names are brought together by
+grouping; suffixes are never put in order.
 
-The sample is chosen by content: of each prefix, the position with the least
-name. Equal prefixes then have the same sampled position, wherever they begin.
+To group fewer of them, each prefix is represented by the position with the least
+name in it. Equal prefixes have the same such position, wherever they begin, so only
+where that position occurs again are prefixes looked at one by one.
 """
 
 from __future__ import annotations
