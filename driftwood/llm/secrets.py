@@ -19,6 +19,8 @@ from driftwood.sources.tables import read_table
 
 SPANS = "array<struct<start:int,end:int>>"
 LEDGER = f"blob binary, rule string, spans {SPANS}"
+# So many digests of new blobs, a few MB, are sent to every task that reads texts.
+FEW_BLOBS = 50_000
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,9 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
     ``start, rule_order, kind, end`` under the given rules, by start, then in
     the order of ``rules``; it is empty for most texts. Null texts count as
     empty. Repeated rows and null paths are kept as they are.
+
+    The ledger is asked for digests alone. If few blobs are new, only their
+    texts leave the tasks that read them.
     """
     spark = versions.sparkSession
     keys = [rule.key for rule in rules]
@@ -96,9 +101,12 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
 
     known = (spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule").isin(keys))
              .groupBy("blob").agg(F.collect_set("rule").alias("known")))
-    unseen = (versions.groupBy("blob").agg(F.first("text").alias("text")).join(known, "blob", "left")
-              .withColumn("known", F.coalesce("known", F.array().cast("array<string>")))
-              .where(F.size("known") < len(keys)))
+    new = written(paths.select("blob").distinct().join(known, "blob", "left")
+                  .withColumn("known", F.coalesce("known", F.array().cast("array<string>")))
+                  .where(F.size("known") < len(keys)), "new-blobs")
+    if new.count() <= FEW_BLOBS:
+        versions = versions.join(F.broadcast(new.select("blob")), "blob", "left_semi")
+    unseen = versions.groupBy("blob").agg(F.first("text").alias("text")).join(new, "blob")
     scanned = F.array(*[F.when(~F.array_contains("known", rule.key), F.struct(
         F.lit(rule.key).alias("rule"), found_spans(F.col("text"), rule).alias("spans"))) for rule in rules])
     (unseen.select("blob", F.inline(F.filter(scanned, lambda pair: pair.isNotNull())))
