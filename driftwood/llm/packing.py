@@ -101,6 +101,10 @@ class Bins:
         self.content.append(content)
 
 
+# Pieces of one length that a task numbers, beyond 64 tasks for each length.
+BLOCK_PIECES = 100_000
+
+
 def plan_sequences(counts: dict[int, int], capacity: Capacity = DEFAULT_CAPACITY, rule: str = "norm",
                    weights: tuple[float, float, float] = (1.0, 0.01, 0.01)) -> list[tuple[tuple[tuple[int, int], ...], int]]:
     """Pack ``counts`` pieces of each length, longest first, and return (content, number of such sequences).
@@ -179,7 +183,13 @@ def pack(pieces: DataFrame, capacity: Capacity = DEFAULT_CAPACITY, rule: str = "
             out[rows, 0], out[rows, 1] = found[:, 1] + nth, found[:, 3] + within * one
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    ranked = numbered_in_shard(pieces, "doc_id", shard="length", slot="length_rank", blocks=64)
+    # Most lengths are rare; those with many pieces, such as whole sequences, are numbered by more tasks.
+    frequent = {length: n // BLOCK_PIECES for length, n in counts.items() if n > 64 * BLOCK_PIECES}
+    blocks = F.lit(64)
+    if frequent:
+        of_length = F.create_map(*[F.lit(x) for pair in frequent.items() for x in pair])
+        blocks = F.coalesce(of_length[F.col("length")], blocks)
+    ranked = numbered_in_shard(pieces, "doc_id", shard="length", slot="length_rank", blocks=blocks)
     return (ranked.withColumn("placed", place("length", "length_rank"))
             .select(*pieces.columns, "placed.sequence_id", "placed.offset"))
 

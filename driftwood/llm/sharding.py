@@ -38,13 +38,13 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 
 
 def numbered_in_shard(df: DataFrame, key: str, shard: str = "shard", slot: str = "slot",
-                      blocks: int = NUMBERING_BLOCKS) -> DataFrame:
+                      blocks: int | Column = NUMBERING_BLOCKS) -> DataFrame:
     """Number the rows of each shard from 0 without a gap.
 
     Rows are numbered inside blocks of a shard, cut by a hash of the key, and
     each block begins where the ones before it end; no task sees a whole shard.
     The table of block sizes, which every task gets, has ``blocks`` rows per
-    shard at most.
+    shard at most; as a column, that number can differ between shards.
     """
     block = f"{slot}__block"
     df = df.withColumn(block, F.pmod(F.xxhash64(F.col(key), F.lit("block")), F.lit(blocks)))
