@@ -130,7 +130,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not {"doc_id", "text"} <= set(docs.columns):
         raise ValueError("documents need the columns doc_id and text")
     kinds = [table.schema[name].dataType.simpleString() for table, name in ((docs, "doc_id"), (benchmark, "item_id"))]
-    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, distance int, start long, end long"
+    places = "distance int, start long, end long"
+
+    def as_text(name: str) -> Column:
+        # Ids travel as strings: beside a null, pandas would round large numbers.
+        return F.col(name).cast("string").alias(name)
 
     def search(block: bytes):
         def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,11 +143,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 rows = [(doc_id, *leak) for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True)
                         for leak in leaks_in(text, items, automaton)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "start", "end"])
-        return docs.select("doc_id", "text").mapInPandas(found, schema)
+        return docs.select(as_text("doc_id"), "text").mapInPandas(found, f"doc_id string, item_id string, {places}").select(
+            *[F.col(name).cast(kind).alias(name) for name, kind in zip(("doc_id", "item_id"), kinds)], "distance", "start", "end")
 
-    result = docs.sparkSession.createDataFrame([], schema)
+    result = docs.sparkSession.createDataFrame([], f"doc_id {kinds[0]}, item_id {kinds[1]}, {places}")
     block, held = [], 0
-    for row in benchmark.select("item_id", "text").orderBy("item_id", "text").toLocalIterator():
+    for row in benchmark.orderBy("item_id", "text").select(as_text("item_id"), "text").toLocalIterator():
         item = folded(row["text"])
         if len(item) >= LEAST_CHARACTERS or any(c.isalnum() for c in item):
             block.append((row["item_id"], item))

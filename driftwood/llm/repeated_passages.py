@@ -107,23 +107,23 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 def _open_prefixes(docs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``name, doc_id, start`` of each prefix in ``blocks``."""
+    """``sample, name, doc_id, start`` of each prefix in ``blocks``."""
     def named_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
         for batch in batches:
             for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["blocks"], strict=True):
                 data = _bytes(text)
                 # Naming a whole text at once is quicker than block by block, if it fits.
                 named = prefix_names(data)[1] if len(data) <= POSITIONS_AT_ONCE else None
-                for start, length in ((block["start"], block["length"]) for block in wanted):
+                for start, length, sample in ((block["start"], block["length"], block["sample"]) for block in wanted):
                     found = (named[start:start + length] if named is not None else
                              prefix_names(data[start:start + length + PREFIX - 1])[1])
-                    yield doc_id, (found.view(np.int64), np.arange(start, start + length))
+                    yield doc_id, (np.full(length, sample), found.view(np.int64), np.arange(start, start + length))
 
     def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _gathered(named_blocks(batches), ["name", "start"])
+        return _gathered(named_blocks(batches), ["sample", "name", "start"])
 
-    by_doc = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("blocks"))
-    return docs.join(by_doc, "doc_id").mapInPandas(names, "name long, doc_id long, start int")
+    by_doc = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "sample")).alias("blocks"))
+    return docs.join(by_doc, "doc_id").mapInPandas(names, "sample long, name long, doc_id long, start int")
 
 
 def _with_first(rows: DataFrame, keys: list[str], label: str, how: str) -> DataFrame:
@@ -158,8 +158,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     firsts = placed.where(~F.coalesce("later", F.lit(False)))
     several = firsts.groupBy("sample").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("sample")
     prefixes = written(_open_prefixes(docs, firsts.join(written(several, "open-samples"), "sample").select(
-        "doc_id", "start", "length").distinct()), "open-prefixes")
-    later_prefixes = _with_first(prefixes, ["name"], "first-prefixes", "inner").where("later")
+        "doc_id", "start", "length", "sample").distinct()), "open-prefixes")
+    # Equal prefixes have equal samples, so two that share a name by chance are still told apart.
+    later_prefixes = _with_first(prefixes, ["sample", "name"], "first-prefixes", "inner").where("later")
     found = written(placed.where("later").select("doc_id", "start", "length").unionByName(
         later_prefixes.select("doc_id", "start", F.lit(1).alias("length"))), "repeats")
     discard(placed, prefixes)
@@ -193,8 +194,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     passages = written(repeats.groupBy("doc_id").agg(
         F.collect_set(F.struct("start", end.alias("end"))).alias("passages")), "passages")
     discard(repeats)
-    return (docs.select("doc_id", "text").join(passages, "doc_id", "left")
-            .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    # Ids travel as strings: beside a null, pandas would round large numbers.
+    return (docs.select("doc_id", "text").join(passages, "doc_id", "left").withColumn("doc_id", F.col("doc_id").cast("string"))
+            .mapInPandas(cut, "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
