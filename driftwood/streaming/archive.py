@@ -15,6 +15,8 @@ from driftwood.streaming.consumers import dedupe_stream, start
 
 FOLDERS = ["_topic", "_year", "_month", "_day"]
 MOVES_AT_ONCE = 16
+# Folders of the archive's own; no topic can have such a name.
+PROGRESS, STAGED = "_~progress", "_~staged"
 
 
 def _publish_files(spark: SparkSession, staged: str, root: str, prefix: str) -> None:
@@ -42,8 +44,8 @@ def _publish_files(spark: SparkSession, staged: str, root: str, prefix: str) ->
 def archive_by_day(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Store each message of all topics once, in the folder of its own UTC day.
 
-    Progress is kept in ``root/_progress``, so another run on the same archive
-    adds only what is new. A batch is written to ``root/_staged`` first. Once
+    Progress is kept under ``root``, so another run on the same archive adds
+    only what is new. A batch is written to a folder beside it first. Once
     complete it is never written again, only moved, so a stop at any point
     neither loses nor repeats a message.
     """
@@ -51,18 +53,24 @@ def archive_by_day(stream: DataFrame, root: str, trigger: dict | None = None) ->
     parts = [F.col("topic"), *[F.date_format(day, p) for p in ("yyyy", "MM", "dd")]]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark, staged = batch.sparkSession, f"{root}/_staged/{batch_id}"
+        spark, staged = batch.sparkSession, f"{root}/{STAGED}/{batch_id}"
         if not path_exists(spark, f"{staged}/_SUCCESS"):
             rows = batch.select(*M.ENVELOPE_COLUMNS, *[p.alias(f) for p, f in zip(parts, FOLDERS)])
             # Gathers small days into few files and still splits large ones.
             rows.hint("rebalance", *FOLDERS).write.mode("overwrite").partitionBy(*FOLDERS).parquet(staged)
         _publish_files(spark, staged, root, f"batch-{batch_id}-")
 
-    return start(dedupe_stream(stream), handle, f"{root}/_progress", trigger)
+    return start(dedupe_stream(stream), handle, f"{root}/{PROGRESS}", trigger)
 
 
 def read_archive(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The archived messages, each with ``path``, the folder it lies in."""
-    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+    root_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Spark passes over folders that begin with "_", as some topics do, unless they are named.
+    topics = [f.getPath().toString() for f in fs.listStatus(root_path) if f.getPath().getName() not in (PROGRESS, STAGED)]
+    if not topics:
+        return spark.createDataFrame([], f"{schema}, path string")
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*topics)
     folder = F.slice(F.split(F.col("_metadata.file_path"), "/"), -len(FOLDERS) - 1, len(FOLDERS))
     return rows.select("*", F.array_join(folder, "/").alias("path"))

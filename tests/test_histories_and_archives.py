@@ -132,7 +132,8 @@ def test_days_can_be_applied_again_and_in_any_order(spark, sf001, scratch):
 
 
 def test_archive_keeps_each_message_once_in_its_day(spark, sf001, scratch):
-    messages = spark.read.parquet(f"{sf001}/messages.parquet")
+    messages = spark.read.parquet(f"{sf001}/messages.parquet").withColumn(
+        "topic", F.when(F.col("topic") == "iterations", "_schemas").otherwise(F.col("topic")))
     landing = f"{scratch}/landing"
     for _ in range(2):  # the second run finds every message again
         messages.write.mode("append").parquet(landing)
