@@ -89,6 +89,24 @@ def number_values(df: DataFrame, key: str, out: str) -> DataFrame:
             .select(key, (F.col("_seq_base") + F.col("_seq_at").bitwiseAND((1 << 33) - 1)).alias(out)))
 
 
+def number_in_order(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """Number the rows of each group from 0 by ``order``, columns of any type that leave no ties.
+
+    All rows are sorted over tasks by sampled ranges, so a large group takes many
+    tasks. A row's number is its place in its range plus the group's rows in the
+    ranges before. ``group`` holds no nulls.
+    """
+    group = list(group)
+    placed = written(df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+                     .withColumn("_seq_at", F.monotonically_increasing_id()), "numbered-rows")
+    placed = placed.withColumn("_seq_range", F.shiftright("_seq_at", 33))
+    parts = placed.groupBy(*group, "_seq_range").agg(F.min("_seq_at").alias("_seq_first"), F.count("*").alias("_seq_n"))
+    before = _whole_group(group).orderBy("_seq_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select(*group, "_seq_range", (F.coalesce(F.sum("_seq_n").over(before), F.lit(0)) - F.col("_seq_first")).alias("_seq_base"))
+    return (placed.join(bases, [*group, "_seq_range"]).withColumn(out, F.col("_seq_at") + F.col("_seq_base"))
+            .drop("_seq_at", "_seq_range", "_seq_base"))
+
+
 def running_max_before(df: DataFrame, group: Sequence[str], key: str, value: str,
                        out: str, width: int = DEFAULT_BUCKET_WIDTH,
                        distinct: bool = False) -> DataFrame:

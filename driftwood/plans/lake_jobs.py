@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from driftwood.operators import extract_files
 from driftwood.operators import lake as L
 from driftwood.session import new_work_dir
+from driftwood.sources.merged_files import merge_files, read_merged
 from driftwood.sources.record_state import apply_history, apply_latest, read_latest
 from driftwood.sources.tables import read_table
 
@@ -74,6 +75,20 @@ def lake_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_files.schema_drift(columns)
 
 
+UNIFIED_COLUMNS = ("record_id bigint, account_code string, status string, amount_cents bigint, updated_at timestamp, "
+                   "channel string, note string, fee decimal(14,4), is_test boolean")
+
+
+def unify_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract's small files as one dataset with one schema and the date of each row's folder.
+
+    Amounts are cents, so a file that stores them as floating-point numbers is set aside.
+    """
+    root = new_work_dir(spark, "unified_extract")
+    merge_files(spark, read_table(spark, tables_dir, "extract_files"), root, UNIFIED_COLUMNS, frozenset({"amount_cents"}))
+    return read_merged(spark, root, UNIFIED_COLUMNS)
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 _FOLDER_DATE_SQL = """
