@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 # Seconds of a text are followed by a zone, as in 05:06:07Z or 05:06:07+02:00.
 ZONED = r":\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)$"
+# Files, and bytes of their rows, after which a task passes rows on.
+FILES_AT_ONCE = 200
+BYTES_AT_ONCE = 4 << 20
 
 
 class Unfit(ValueError):
@@ -88,27 +91,35 @@ def unified_table(content: bytes | None, schema: pa.Schema, exact_units: frozens
         raise Unfit("inexact_value") from inexact
 
 
+def read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema, exact_units: frozenset[str]) -> Iterator[pa.RecordBatch]:
+    """``file_path``, ``reason`` and the columns of ``schema`` for the files of ``batches``, a few files at a time."""
+    for batch in batches:
+        tables, size = [], 0
+        for at, (file_path, content) in enumerate(zip(batch.column("file_path"), batch.column("content"), strict=True), 1):
+            try:
+                table, reason = unified_table(content.as_py(), schema, exact_units), None
+            except Unfit as unfit:
+                table, reason = pa.table([pa.nulls(1, f.type) for f in schema], schema), str(unfit)
+            for place, (name, text) in enumerate((("file_path", file_path.as_py()), ("reason", reason))):
+                table = table.add_column(place, name, pa.array([text] * len(table), pa.string()))
+            tables.append(table)
+            size += table.nbytes
+            if len(tables) == FILES_AT_ONCE or size >= BYTES_AT_ONCE or at == len(batch):
+                yield from pa.concat_tables(tables).combine_chunks().to_batches()
+                tables, size = [], 0
+
+
 def unified_rows(files: DataFrame, columns: str, exact_units: frozenset[str] = frozenset()) -> DataFrame:
     """``file_path, reason`` and ``columns`` (names and Spark types) for every row of ``files``.
 
     A file that is set aside gives one row with a ``reason`` and nothing else.
-    A task holds the files of one Arrow batch at a time.
+    A task holds the contents of one Arrow batch and the rows of a few files at a time.
     """
     wanted = StructType.fromDDL(columns)
     schema = to_arrow_schema(wanted)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tables = []
-            for file_path, content in zip(batch.column("file_path").to_pylist(), batch.column("content"), strict=True):
-                try:
-                    table, reason = unified_table(content.as_py(), schema, exact_units), None
-                except Unfit as unfit:
-                    table, reason = pa.table([pa.nulls(1, f.type) for f in schema], schema), str(unfit)
-                for at, (name, text) in enumerate((("file_path", file_path), ("reason", reason))):
-                    table = table.add_column(at, name, pa.array([text] * len(table), pa.string()))
-                tables.append(table)
-            yield from pa.concat_tables(tables).combine_chunks().to_batches()
+        yield from read_files(batches, schema, exact_units)
 
     result = StructType.fromDDL("file_path string, reason string")
     return files.select("file_path", "content").mapInArrow(read, StructType([*result, *wanted]))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from driftwood.operators.unified_files import Unfit, fitted
+from driftwood.operators.unified_files import Unfit, fitted, read_files
 from driftwood.plans import lake_jobs
 from driftwood.sources.merged_files import files_set_aside, merge_files, read_merged
 
@@ -85,3 +85,13 @@ def test_every_readable_row_of_the_extract_is_there(spark, sf001):
             if "amount_cents" not in table.column_names or not pa.types.is_floating(table.schema.field("amount_cents").type):
                 expected += len(table)
     assert lake_jobs.unify_extract_files(spark, sf001).count() == expected > 0
+
+
+def test_rows_of_a_few_files_are_held_at_a_time():
+    content = parquet_file(id=pa.array([7] * 100_000))  # 0.8 MB of ids that the file stores once
+    files = pa.record_batch({"file_path": [f"x/2021/03/04/{n}.parquet" for n in range(50)], "content": [content] * 50})
+    before, held, rows = pa.total_allocated_bytes(), 0, 0
+    for batch in read_files(iter([files]), pa.schema({"id": pa.int64()}), frozenset()):
+        held, rows = max(held, pa.total_allocated_bytes() - before), rows + len(batch)
+    assert rows == 50 * 100_000
+    assert held < 50_000_000 < rows * 16
